@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,13 @@ from litscreen.functions.keys import pmid_to_int
 from litscreen.schemas import FEATURES, PAPER_FIELDS_RAW, PAPER_RENAMES
 
 
-def to_papers(citations: DataFrame) -> DataFrame:
+def to_papers(citations: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Sixteen paper columns in fixed order, ``authors`` -> ``author`` and
     ``affiliations`` -> ``affiliation``, ``pmid`` cast to a 32-bit integer.
 
     Every other value passes unchanged; a row whose id cannot be cast keeps
     a NULL ``pmid`` and stays. A single projection: it fuses into the scan's
-    code-generated stage.
+    code-generated stage. Columns named in ``keep`` are carried after them.
     """
     cols = []
     for c in PAPER_FIELDS_RAW:
@@ -23,7 +25,7 @@ def to_papers(citations: DataFrame) -> DataFrame:
             cols.append(pmid_to_int(F.col("pmid")).alias("pmid"))
         else:
             cols.append(F.col(c).alias(PAPER_RENAMES.get(c, c)))
-    return citations.select(*cols)
+    return citations.select(*cols, *keep)
 
 
 def invalid_keys(citations: DataFrame) -> DataFrame:

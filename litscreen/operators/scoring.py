@@ -126,7 +126,7 @@ def _python_column(spark, model: Any, features: list[str]) -> Column:
                 )
             yield pd.Series([None if v is None else str(v) for v in labels], dtype=object)
 
-    return predict(F.struct(*[F.col(c) for c in names])).asNondeterministic()
+    return predict.asNondeterministic()(F.struct(*[F.col(c) for c in names]))
 
 
 def _is_spark_ml(model: Any) -> bool:
