@@ -386,3 +386,239 @@ def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
 
 def learned_setup_job(spark: SparkSession, root: str, batch_id: int = SETUP_BATCH) -> DataFrame:
     return setup_job(spark, root, batch_id, model=_trained(spark, root))
+
+# --- reference SQL ---------------------------------------------------------------
+# DuckDB statements over the same tables (registered as views under their
+# names) that state what several of these functions return. The test suite
+# runs them and compares results as multisets.
+
+def _sql_trim(x: str) -> str:
+    return "regexp_replace(" + x + r", '^\s+|\s+$', '', 'g')"
+
+
+def _sql_match(c: str, t: str) -> str:
+    word = r"'(^|[^\p{L}\p{N}])' || regexp_escape(" + t + r") || '($|[^\p{L}\p{N}])'"
+    return " OR ".join(
+        f"coalesce(regexp_matches(lower({c}.{f}), {word}), false)"
+        for f in ("title", "abstract", "keywords", "mesh_terms")
+    )
+
+
+_SQL_PMID = (
+    "CASE WHEN regexp_full_match(" + _sql_trim("pmid") + r", '[+-]?[0-9]+(\.[0-9]*)?') "
+    "THEN TRY_CAST(regexp_extract(" + _sql_trim("pmid") + r", '^([+-]?[0-9]+)', 1) AS INTEGER) END"
+)
+_SQL_PAPERS = (
+    "papers AS (SELECT " + _SQL_PMID + " AS pmid, pmc, title, medline_ta, pubdate, authors AS author, "
+    "affiliations AS affiliation, publication_types, mesh_terms, keywords, chemical_list, abstract, "
+    "country, other_id, doi, nlm_unique_id FROM citations)"
+)
+_SQL_RULE = "CASE WHEN contains(abstract, 'cohort') THEN 'Relevant' ELSE 'Irrelevant' END"
+_SQL_TERMS = (
+    "terms AS (SELECT DISTINCT lower(" + _sql_trim("phrase") + ") AS term FROM search_queries "
+    "WHERE active AND phrase IS NOT NULL), usable AS (SELECT term FROM terms WHERE term <> '')"
+)
+_SQL_HITS = (
+    _SQL_TERMS + ", hits AS (SELECT c.* FROM citations c WHERE EXISTS (SELECT 1 FROM usable u WHERE "
+    + _sql_match("c", "u.term") + "))"
+)
+_SQL_LATEST_PAGES = (
+    "latest AS (SELECT file_name, batch_id, landed_at, content FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY batch_id, file_name ORDER BY landed_at DESC, content DESC) AS rn FROM landing_pages) "
+    "WHERE rn = 1)"
+)
+_SQL_RECORD = r"'(?s)<PubmedArticle(?:\s[^<>]*)?>.*?</PubmedArticle>'"
+_SQL_TAIL = r"regexp_extract(content, '(?s)^.*(<PubmedArticle(?:\s[^<>]*)?>.*)$', 1)"
+_SQL_AUDITED = (
+    _SQL_LATEST_PAGES + ", audited AS (SELECT batch_id, file_name, landed_at, "
+    "len(regexp_extract_all(content, " + _SQL_RECORD + ")) AS n_records, "
+    "CASE WHEN content IS NULL OR regexp_full_match(content, '\\s*') THEN 'empty' "
+    "WHEN NOT regexp_matches(content, '<PubmedArticleSet[\\s>/]') THEN 'not_citations' "
+    "WHEN NOT contains(content, '</PubmedArticleSet>') OR (" + _SQL_TAIL + " <> '' AND NOT contains("
+    + _SQL_TAIL + ", '</PubmedArticle>')) THEN 'truncated' "
+    "WHEN len(regexp_extract_all(content, " + _SQL_RECORD + ")) = 0 THEN 'no_records' ELSE 'ok' END AS status "
+    "FROM latest)"
+)
+_SQL_WINDOW_6 = "BETWEEN DATE '2024-01-24' AND DATE '2024-01-30'"
+
+XML_SCAN_RECORDS_SQL = (
+    "WITH " + _SQL_LATEST_PAGES + " SELECT batch_id, file_name, unnest(regexp_extract_all(content, "
+    + _SQL_RECORD + ")) AS record FROM latest WHERE batch_id = 22"
+)
+
+RECORDS_PER_PAGE_SQL = (
+    "WITH " + _SQL_LATEST_PAGES + " SELECT batch_id, file_name, "
+    "len(regexp_extract_all(content, " + _SQL_RECORD + "))::BIGINT AS n_records FROM latest"
+)
+
+PAGE_STATUS_SQL = (
+    "WITH " + _SQL_AUDITED + " SELECT batch_id, file_name, status, n_records::BIGINT AS n_records FROM audited"
+)
+
+CUT_OFF_RECORDS_SQL = (
+    "WITH " + _SQL_LATEST_PAGES + " SELECT batch_id, file_name, " + _SQL_TAIL + " AS fragment FROM latest "
+    "WHERE " + _SQL_TAIL + " <> '' AND NOT contains(" + _SQL_TAIL + ", '</PubmedArticle>')"
+)
+
+LATEST_PAGE_COPIES_SQL = "WITH " + _SQL_LATEST_PAGES + " SELECT * FROM latest"
+
+LATE_PAGES_SQL = (
+    "WITH runs AS (SELECT batch_id, arg_max(as_of, version) AS run_as_of FROM run_ledger "
+    "WHERE batch_id IS NOT NULL GROUP BY batch_id) "
+    "SELECT p.batch_id, p.file_name, p.landed_at, r.run_as_of, "
+    "CAST(CAST(timezone('UTC', p.landed_at) AS DATE) - r.run_as_of AS INTEGER) AS days_late "
+    "FROM landing_pages p JOIN runs r ON p.batch_id = r.batch_id "
+    "WHERE CAST(timezone('UTC', p.landed_at) AS DATE) > r.run_as_of"
+)
+
+BATCH_SUMMARY_SQL = (
+    "WITH " + _SQL_AUDITED + " SELECT batch_id, count(*)::BIGINT AS n_pages, sum(n_records)::BIGINT AS n_records, "
+    "count(*) FILTER (WHERE status <> 'ok')::BIGINT AS n_damaged, min(landed_at) AS first_landed, "
+    "max(landed_at) AS last_landed FROM audited GROUP BY batch_id"
+)
+
+PAPERS_SQL = "WITH " + _SQL_PAPERS + " SELECT * FROM papers"
+
+INVALID_ID_TEXTS_SQL = (
+    "SELECT pmid AS pmid_text, count(*)::BIGINT AS n_rows FROM citations WHERE (" + _SQL_PMID + ") IS NULL "
+    "GROUP BY pmid"
+)
+
+FEATURES_SQL = (
+    "WITH " + _SQL_PAPERS + " SELECT abstract, title, medline_ta, keywords, publication_types, chemical_list, "
+    "country, author, mesh_terms FROM papers"
+)
+
+RULE_SCORES_SQL = "WITH " + _SQL_PAPERS + " SELECT *, " + _SQL_RULE + " AS prediction FROM papers"
+
+RELEVANT_LABELS_SQL = "SELECT * FROM relevance_labels WHERE label = 'Relevant'"
+
+SCREENED_PAPERS_SQL = (
+    "WITH " + _SQL_PAPERS + " SELECT *, 'Relevant' AS prediction FROM papers WHERE contains(abstract, 'cohort')"
+)
+
+FILLED_SCREENED_PAPERS_SQL = (
+    "WITH " + _SQL_PAPERS + ", filled AS (SELECT pmid, coalesce(pmc, '') AS pmc, trim(coalesce(title, ''), ' ') AS title, "
+    "coalesce(medline_ta, '') AS medline_ta, coalesce(pubdate, '') AS pubdate, coalesce(author, '') AS author, "
+    "coalesce(affiliation, '') AS affiliation, coalesce(publication_types, '') AS publication_types, "
+    "coalesce(mesh_terms, '') AS mesh_terms, coalesce(keywords, '') AS keywords, "
+    "coalesce(chemical_list, '') AS chemical_list, coalesce(abstract, '') AS abstract, "
+    "coalesce(country, '') AS country, coalesce(other_id, '') AS other_id, coalesce(doi, '') AS doi, "
+    "coalesce(nlm_unique_id, '') AS nlm_unique_id FROM papers) "
+    "SELECT *, 'Relevant' AS prediction FROM filled WHERE contains(abstract, 'cohort')"
+)
+
+RESCORED_TABLE_SQL = (
+    "SELECT * EXCLUDE (prediction), 'Relevant' AS prediction FROM main_papers WHERE contains(abstract, 'cohort')"
+)
+
+TABLE_AFTER_REMOVALS_SQL = (
+    "SELECT m.* FROM main_papers m WHERE m.pmid IS NULL OR NOT EXISTS "
+    "(SELECT 1 FROM removal_keys k WHERE k.pmid = m.pmid)"
+)
+
+ROWS_WITHOUT_REMOVED_KEYS_SQL = TABLE_AFTER_REMOVALS_SQL
+
+KEY_HEALTH_SQL = (
+    "WITH per_key AS (SELECT pmid, count(*) AS n FROM main_papers GROUP BY pmid) "
+    "SELECT (SELECT count(*) FROM main_papers)::BIGINT AS n_rows, "
+    "coalesce((SELECT n FROM per_key WHERE pmid IS NULL), 0)::BIGINT AS n_null_keys, "
+    "(SELECT count(pmid) FROM per_key)::BIGINT AS n_keys, "
+    "(SELECT count(*) FROM per_key WHERE pmid IS NOT NULL AND n >= 2)::BIGINT AS n_repeated_keys, "
+    "coalesce((SELECT sum(n) FROM per_key WHERE pmid IS NOT NULL AND n >= 2), 0)::BIGINT AS n_rows_repeated, "
+    "((SELECT count(*) FROM main_papers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM main_papers)))::BIGINT "
+    "AS n_identical_extra"
+)
+
+REPEATED_IDS_SQL = (
+    "SELECT pmid, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct FROM "
+    "(SELECT *, count(*) AS c FROM main_papers WHERE pmid IS NOT NULL GROUP BY ALL) GROUP BY pmid HAVING sum(c) >= 2"
+)
+
+SEARCH_HITS_SQL = "WITH " + _SQL_HITS + " SELECT * FROM hits"
+
+HITS_PER_QUERY_SQL = (
+    "WITH q AS (SELECT query_id, phrase, lower(" + _sql_trim("phrase") + ") AS term "
+    "FROM search_queries WHERE active AND phrase IS NOT NULL), uq AS (SELECT * FROM q WHERE term <> '') "
+    "SELECT uq.query_id, uq.phrase, count(c.file_name)::BIGINT AS n_rows, count(DISTINCT c.pmid)::BIGINT AS n_pmids "
+    "FROM uq LEFT JOIN citations c ON (" + _sql_match("c", "uq.term") + ") "
+    "GROUP BY uq.query_id, uq.phrase"
+)
+
+SEARCH_PROBLEMS_SQL = (
+    "SELECT query_id, 'null' AS issue FROM search_queries WHERE phrase IS NULL "
+    "UNION ALL SELECT query_id, 'blank' AS issue FROM search_queries "
+    "WHERE phrase IS NOT NULL AND " + _sql_trim("phrase") + " = '' "
+    "UNION ALL SELECT query_id, 'repeat' AS issue FROM (SELECT query_id, row_number() OVER (PARTITION BY lower("
+    + _sql_trim("phrase") + ") ORDER BY query_id) AS rn FROM search_queries "
+    "WHERE active AND phrase IS NOT NULL AND " + _sql_trim("phrase") + " <> '') WHERE rn > 1"
+)
+
+HITS_REVISED_IN_WINDOW_SQL = "WITH " + _SQL_HITS + " SELECT * FROM hits WHERE modified_date " + _SQL_WINDOW_6
+
+HITS_ADDED_IN_WINDOW_SQL = "WITH " + _SQL_HITS + " SELECT * FROM hits WHERE added_date " + _SQL_WINDOW_6
+
+NEW_OR_REVISED_IDS_SQL = (
+    "WITH " + _SQL_HITS + " SELECT DISTINCT pmid FROM hits WHERE modified_date " + _SQL_WINDOW_6
+    + " OR added_date " + _SQL_WINDOW_6
+)
+
+HIT_AND_PAGE_COUNT_SQL = (
+    "WITH " + _SQL_HITS + " SELECT count(*)::BIGINT AS n_hits, CAST(ceil(count(*) / 10000) AS BIGINT) AS n_pages "
+    "FROM hits"
+)
+
+SELECTED_HITS_SQL = SEARCH_HITS_SQL
+
+RECENT_HIT_IDS_SQL = (
+    "WITH " + _SQL_HITS + ", last AS (SELECT arg_max(as_of, version) AS l FROM run_ledger WHERE batch_id IS NOT NULL), "
+    "win AS (SELECT DATE '2024-01-30' - CAST((DATE '2024-01-30' - l) + 1 AS INTEGER) AS s FROM last) "
+    "SELECT DISTINCT pmid FROM hits, win WHERE modified_date BETWEEN win.s AND DATE '2024-01-30' "
+    "OR added_date BETWEEN win.s AND DATE '2024-01-30'"
+)
+
+LAST_RUN_SQL = (
+    "SELECT version, as_of, batch_id FROM run_ledger WHERE batch_id IS NOT NULL ORDER BY version DESC LIMIT 1"
+)
+
+LOOKBACK_WINDOW_SQL = (
+    "WITH l AS (SELECT as_of AS l FROM run_ledger WHERE batch_id IS NOT NULL ORDER BY version DESC LIMIT 1) "
+    "SELECT l AS last_run, DATE '2024-01-30' AS as_of, CAST((DATE '2024-01-30' - l) + 1 AS INTEGER) AS days, "
+    "DATE '2024-01-30' - CAST((DATE '2024-01-30' - l) + 1 AS INTEGER) AS window_start, "
+    "DATE '2024-01-30' AS window_end FROM l"
+)
+
+
+# Query name -> reference SQL, for the functions above that SQL can state.
+REFERENCE_SQL = {
+    "xml_scan": XML_SCAN_RECORDS_SQL,
+    "source_file": RECORDS_PER_PAGE_SQL,
+    "page_audit": PAGE_STATUS_SQL,
+    "corrupt_records": CUT_OFF_RECORDS_SQL,
+    "page_dedupe": LATEST_PAGE_COPIES_SQL,
+    "late_pages": LATE_PAGES_SQL,
+    "batch_inventory": BATCH_SUMMARY_SQL,
+    "to_papers": PAPERS_SQL,
+    "invalid_keys": INVALID_ID_TEXTS_SQL,
+    "feature_frame": FEATURES_SQL,
+    "model_score": RULE_SCORES_SQL,
+    "keep_relevant": RELEVANT_LABELS_SQL,
+    "screen_citations": SCREENED_PAPERS_SQL,
+    "custom_preprocess": FILLED_SCREENED_PAPERS_SQL,
+    "rescore_table": RESCORED_TABLE_SQL,
+    "apply_removals": TABLE_AFTER_REMOVALS_SQL,
+    "remove_keys": ROWS_WITHOUT_REMOVED_KEYS_SQL,
+    "key_health": KEY_HEALTH_SQL,
+    "duplicate_keys": REPEATED_IDS_SQL,
+    "search_any": SEARCH_HITS_SQL,
+    "search_hits_per_query": HITS_PER_QUERY_SQL,
+    "query_validation": SEARCH_PROBLEMS_SQL,
+    "modified_since": HITS_REVISED_IN_WINDOW_SQL,
+    "added_since": HITS_ADDED_IN_WINDOW_SQL,
+    "new_or_modified": NEW_OR_REVISED_IDS_SQL,
+    "hit_count": HIT_AND_PAGE_COUNT_SQL,
+    "select_all_job": SELECTED_HITS_SQL,
+    "select_recent_job": RECENT_HIT_IDS_SQL,
+    "last_run": LAST_RUN_SQL,
+    "lookback_window": LOOKBACK_WINDOW_SQL,
+}
