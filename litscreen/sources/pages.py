@@ -26,18 +26,20 @@ def read_pages(spark: SparkSession, path: str, batch_id: int | None = None) -> D
     """Read every ``*.xml`` page directly inside a landing folder.
 
     A path naming one ``.xml`` file reads that file's whole folder.
-    Subfolders and other files are ignored. Each file is read whole (a page
-    never splits across tasks); ``landed_at`` is the file's modification time.
+    Subfolders and other files are ignored. Each file is read whole as bytes
+    (a page never splits across tasks); ``landed_at`` is the file's
+    modification time. Spark's file sources skip zero-byte files, so such a
+    page yields no row at all.
     """
     folder = path.rstrip("/")
     if folder.endswith(".xml"):
         folder = folder.rsplit("/", 1)[0]
-    df = spark.read.text(folder + "/*.xml", wholetext=True)
+    df = spark.read.format("binaryFile").load(folder + "/*.xml")
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
         F.lit(batch_id).cast("long").alias("batch_id"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
+        F.col("modificationTime").alias("landed_at"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
     )
 
 
