@@ -1,11 +1,15 @@
 """Train a relevance classifier from reviewer labels with Spark ML.
 
 The model is a ``pyspark.ml`` pipeline: a SQL stage that tokenises each of the
-nine feature columns separately (tokens are prefixed with their column, so
-``cohort`` in an abstract and in a title are different features), a hashing
-term-frequency stage and a logistic regression. Training and scoring run in
-the JVM on the executors; the fitted pipeline is saved with Spark ML's own
-writer and loaded back with ``PipelineModel.load``.
+nine feature columns separately (tokens keep their case and are prefixed with
+their column, so a word in an abstract and in a title, or capitalised and
+not, are different features), a binary hashing term-frequency stage and an
+L1-regularised logistic regression. Reviewer labels are few and noisy next
+to the vocabulary; the L1 penalty keeps the handful of words that carry the
+decision instead of spreading weight over every word of every labelled
+paper. Training and scoring run in the JVM on the executors; the fitted
+pipeline is saved with Spark ML's own writer and loaded back with
+``PipelineModel.load``.
 """
 
 from __future__ import annotations
@@ -22,12 +26,11 @@ from litscreen.schemas import FEATURES, IRRELEVANT, PAPER_COLUMNS, PREDICTION, R
 
 LABEL = "_label"
 ML_PREDICTION = "_ml_prediction"
-_INTERNAL = ["_tokens", "_tf", "_ml_raw", "_ml_probability", ML_PREDICTION]
 
 
 def _token_sql(features: list[str]) -> str:
     parts = [
-        f"transform(filter(split(lower(coalesce({c}, '')), '[^\\\\p{{L}}\\\\p{{N}}]+'), t -> t != ''), "
+        f"transform(filter(split(coalesce({c}, ''), '[^\\\\p{{L}}\\\\p{{N}}]+'), t -> t != ''), "
         f"t -> concat('{c}:', t))"
         for c in features
     ]
@@ -35,14 +38,14 @@ def _token_sql(features: list[str]) -> str:
 
 
 def relevance_pipeline(features: list[str] | None = None, num_features: int = 1 << 18,
-                       reg_param: float = 0.01) -> Pipeline:
+                       reg_param: float = 0.03, max_iter: int = 30) -> Pipeline:
     feats = list(features or FEATURES)
     return Pipeline(stages=[
         SQLTransformer(statement=_token_sql(feats)),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features, binary=True),
         LogisticRegression(featuresCol="_tf", labelCol=LABEL, predictionCol=ML_PREDICTION,
                            probabilityCol="_ml_probability", rawPredictionCol="_ml_raw",
-                           regParam=reg_param, maxIter=100),
+                           regParam=reg_param, elasticNetParam=1.0, maxIter=max_iter),
     ])
 
 

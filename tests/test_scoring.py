@@ -94,3 +94,15 @@ def test_trained_model_agrees_with_reviewers(spark, sf_mid, scratch):
     hits = agreed.where((F.col("prediction") == "Relevant") == (F.col("hi") == 1)).count()
     assert hits >= 0.8 * agreed.count()
     assert pred.count() == pred.select("pmid").distinct().count()
+
+
+def test_learned_classifier_matches_screening_rule_on_setup_batch(spark, sf_mid, scratch):
+    from litscreen.plans import jobs
+    from litscreen.schemas import PAPER_COLUMNS
+
+    cit, lab = catalog.table(spark, sf_mid, "citations"), catalog.table(spark, sf_mid, "relevance_labels")
+    model = learn.train(lab, cit)
+    papers = jobs.arrival_papers(catalog.landing(spark, sf_mid, 1)).select(*PAPER_COLUMNS)
+    both = score(score(papers, model).withColumnRenamed("prediction", "learned"), RULE)
+    n = both.count()
+    assert both.where(F.col("learned") != F.col("prediction")).count() <= 0.15 * n
