@@ -142,13 +142,16 @@ def write_citations(citations: DataFrame, path: str, page_size: int = PAGE_SIZE)
     most ``page_size`` records per page, each page with its own file name.
 
     Every task writes its own pages, so the export scales with the input's
-    partitions; no single task collects the hits.
+    partitions; no single task collects the hits. Records are written one
+    per line without indentation, which keeps pages compact for the readers
+    that load a page whole.
     """
     records = citations.select(citation_record().alias("r")).select("r.*")
     (
         records.write.format("xml")
         .option("rootTag", ROOT_TAG)
         .option("rowTag", RECORD_TAG)
+        .option("indent", "")
         .option("maxRecordsPerFile", page_size)
         .mode("errorifexists")
         .save(path)
