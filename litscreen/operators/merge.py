@@ -10,9 +10,8 @@ match, so main rows with a NULL ``pmid`` always stay.
 Scale notes. The arrival key set is one integer column, de-duplicated with a
 partial aggregation; Spark's adaptive execution broadcasts it at run time
 when its measured size is under the broadcast threshold and shuffles both
-sides otherwise. Main rows with a NULL id are split off before the join: they
-can never match, and all of them would otherwise hash to one shuffle
-partition.
+sides otherwise; a hot key on the main side (NULL ids included) is split by
+adaptive execution's skew-join handling.
 """
 
 from __future__ import annotations
@@ -38,10 +37,13 @@ def common_keys(main: DataFrame, arrivals: DataFrame, key: str = KEY) -> DataFra
 
 def remove_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
     """Rows of ``df`` whose id is in no row of ``keys``; every copy of a
-    matched id goes. NULL ids in ``df`` stay and NULL keys remove nothing."""
-    nulls = df.where(F.col(key).isNull())
-    kept = df.where(F.col(key).isNotNull()).join(key_set(keys, key), key, "left_anti")
-    return kept.unionByName(nulls)
+    matched id goes. NULL ids in ``df`` stay (an anti join keeps rows whose
+    key equals nothing) and NULL keys remove nothing.
+
+    One scan of ``df``. When the join is shuffled rather than broadcast, its
+    NULL-id rows share one partition; adaptive execution's skew handling
+    splits such a partition for anti joins."""
+    return df.join(key_set(keys, key), key, "left_anti")
 
 
 def append_rows(kept: DataFrame, added: DataFrame) -> DataFrame:

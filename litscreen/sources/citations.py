@@ -233,7 +233,10 @@ def parse_records(
     schema = record_schema(fields)
     parsed = F.from_xml(X.strip_inline_markup(F.col("record")), schema, XML_OPTIONS)
     x = F.col("_x")
-    return records.select(*keep, parsed.alias("_x")).select(
+    # The parsed struct comes out of a generator: filters on the fields stay
+    # above it, so the optimizer cannot copy from_xml into a pushed filter
+    # and parse each record twice.
+    return records.select(*keep, F.explode(F.array(parsed)).alias("_x")).select(
         *keep, *[field_expr(f, x).alias(f) for f in fields]
     )
 

@@ -108,8 +108,11 @@ def test_version_diff_matches_brute_force(spark):
     assert got == want
 
 
-def test_null_ids_are_not_shuffled_with_the_join(spark):
-    main, arr = table(spark, MAIN), table(spark, ARRIVALS)
-    plan = merge.remove_keys(main, arr)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Join LeftAnti" in plan
-    assert merge.remove_keys(main, arr).where(F.col("pmid").isNull()).count() == 1
+def test_remove_keys_is_one_anti_join_over_one_scan(spark, scratch):
+    path = scratch + "/main"
+    table(spark, MAIN).write.parquet(path)
+    main, arr = spark.read.parquet(path), table(spark, ARRIVALS)
+    out = merge.remove_keys(main, arr)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") == 1 and plan.count("Relation [") == 1
+    assert out.where(F.col("pmid").isNull()).count() == 1
