@@ -76,8 +76,11 @@ def training_frame(labels: DataFrame, citations: DataFrame) -> DataFrame:
 
 
 def train(labels: DataFrame, citations: DataFrame, features: list[str] | None = None) -> PipelineModel:
-    """Fit the relevance pipeline on reviewer labels."""
-    return relevance_pipeline(features).fit(training_frame(labels, citations))
+    """Fit the relevance pipeline on reviewer labels.
+
+    The copy drops the regression's training summary, which holds the
+    session and would otherwise be shipped to executors with the model."""
+    return relevance_pipeline(features).fit(training_frame(labels, citations)).copy()
 
 
 def ml_score(df: DataFrame, model: Transformer, output: str = PREDICTION,

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litscreen.operators.merge import keep_latest_version, relevant, remove_keys, upsert_retract
@@ -133,10 +133,16 @@ class Selection:
     n_pages: int
 
 
-def _export(rows: DataFrame, folder: str, page_size: int) -> int:
-    obs = Observation("export")
-    write_citations(rows.observe(obs, F.count(F.lit(1)).alias("n")), folder, page_size)
-    return int(obs.get["n"])
+def _stage_and_export(rows: DataFrame, folder: str, page_size: int) -> tuple[DataFrame, int]:
+    """Write the selected rows once beside the landing folder, export them
+    from there as XML pages, and return the staged rows and their count: the
+    search runs once and the rows returned are exactly the rows exported."""
+    spark = rows.sparkSession
+    staged = f"{folder.rstrip('/')}.rows"
+    rows.write.mode("errorifexists").parquet(staged)
+    snapshot = spark.read.schema(rows.schema).parquet(staged)
+    write_citations(snapshot, folder, page_size)
+    return snapshot, snapshot.count()
 
 
 def select_all(citations: DataFrame, queries: DataFrame, folder: str,
@@ -144,8 +150,7 @@ def select_all(citations: DataFrame, queries: DataFrame, folder: str,
     """Every citation matching the saved searches, exported as XML pages of
     at most ``page_size`` records into the new landing ``folder``. Fails
     when no usable phrase exists."""
-    hits = search_any(citations, search_terms(queries))
-    n = _export(hits, folder, page_size)
+    hits, n = _stage_and_export(search_any(citations, search_terms(queries)), folder, page_size)
     return Selection(hits, folder, n, -(-n // page_size))
 
 
@@ -168,8 +173,8 @@ def select_recent(citations: DataFrame, queries: DataFrame, ledger: DataFrame, a
     start, end, _ = resolve_window(ledger, as_of)
     terms = search_terms(queries)
     selected = changed_since(search_any(citations, terms), start, end)
-    n = _export(newest_rows(selected), folder, page_size)
-    return Selection(selected.select("pmid").distinct(), folder, n, -(-n // page_size))
+    newest, n = _stage_and_export(newest_rows(selected), folder, page_size)
+    return Selection(newest.select("pmid"), folder, n, -(-n // page_size))
 
 
 def rebuild(store: TableStore, pages: DataFrame, model: Any,

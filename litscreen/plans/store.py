@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,8 +110,8 @@ class TableStore:
     ) -> int:
         """Write ``table`` (and its change set and side tables) as a new
         version, then append the ledger row that makes it current. Returns the
-        version. The row count comes from an observation of the write itself,
-        not a second pass."""
+        version; the row count recorded in the ledger is read from the written
+        files' metadata."""
         version = version or self.next_version()
         attempt = attempt or self.new_attempt(version)
         if side_tables:
@@ -119,11 +119,8 @@ class TableStore:
                 df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
         if changes is not None:
             changes.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/changes")
-        obs = Observation(f"publish_{version}")
-        table.select(*MAIN_COLUMNS).observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
-            "errorifexists"
-        ).parquet(f"{attempt}/papers")
-        n_rows = int(obs.get["n"])
+        table.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/papers")
+        n_rows = self.spark.read.parquet(f"{attempt}/papers").count()
         self.append_ledger(version, kind, as_of, batch_id, n_rows, attempt)
         return version
 
