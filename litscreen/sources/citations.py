@@ -246,3 +246,15 @@ def citations_from_records(records: DataFrame, keep_extra: Iterable[str] = ()) -
     extra = list(keep_extra)
     parsed = parse_records(records, PARSED_FIELDS, keep=["file_name", *extra])
     return parsed.select(*PAPER_FIELDS_RAW, "file_name", "added_date", "modified_date", *extra)
+
+
+def read_citations(spark, path: str, partitions: int | None = None, permissive: bool = False) -> DataFrame:
+    """Citation rows (19 columns) of every ``*.xml`` page in a landing folder.
+
+    A cut-off record fails the read unless ``permissive``; see
+    :func:`litscreen.sources.pages.page_records`.
+    """
+    from litscreen.sources.pages import page_records, read_pages
+
+    recs = page_records(read_pages(spark, path, partitions=partitions), permissive)
+    return citations_from_records(recs).select(*CITATION_COLUMNS)

@@ -22,19 +22,23 @@ from litscreen.schemas import PAGE_SCHEMA
 PAGE_KEY = ["batch_id", "file_name"]
 
 
-def read_pages(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, batch_id: int | None = None,
+               partitions: int | None = None) -> DataFrame:
     """Read every ``*.xml`` page directly inside a landing folder.
 
     A path naming one ``.xml`` file reads that file's whole folder.
     Subfolders and other files are ignored. Each file is read whole as bytes
     (a page never splits across tasks); ``landed_at`` is the file's
     modification time. Spark's file sources skip zero-byte files, so such a
-    page yields no row at all.
+    page yields no row at all. By default there is one input split per file;
+    ``partitions`` spreads the pages over that many tasks (one shuffle).
     """
     folder = path.rstrip("/")
     if folder.endswith(".xml"):
         folder = folder.rsplit("/", 1)[0]
     df = spark.read.format("binaryFile").load(folder + "/*.xml")
+    if partitions:
+        df = df.repartition(partitions)
     return df.select(
         F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
         F.lit(batch_id).cast("long").alias("batch_id"),

@@ -16,9 +16,10 @@ restart changes nothing:
   applied again in full (its half-written folder is never referenced);
 * the parse stream commits through :class:`EpochLog`, one row per micro-batch.
 
-The landing folder holds Parquet files of page rows (``file_name, batch_id,
-landed_at, content``), as a fetcher writes them; files are picked up in
-arrival order, ``max_files_per_trigger`` at a time.
+The landing folder holds either the XML pages themselves, one folder per
+batch, or Parquet files of page rows (``file_name, batch_id, landed_at,
+content``); files are picked up in arrival order, ``max_files_per_trigger``
+at a time.
 """
 
 from __future__ import annotations
@@ -42,12 +43,37 @@ from litscreen.sources.pages import PAGE_KEY, corrupt_records, page_records, utc
 LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("location", T.StringType())])
 
 
-def stream_pages(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of landed page rows."""
-    reader = spark.readStream.schema(PAGE_SCHEMA)
+def stream_pages(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                 source: str = "parquet") -> DataFrame:
+    """Streaming DataFrame of landed pages (``file_name, batch_id,
+    landed_at, content``).
+
+    ``source="parquet"``: files of page rows. ``source="xml"``: the pages
+    themselves, as ``<landing>/<batch folder>/*.xml`` where the batch folder is
+    named ``<n>`` or ``batch_id=<n>``; a page file is picked up once, so a
+    page rewritten under the same name is not read again.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    if source == "parquet":
+        return reader.schema(PAGE_SCHEMA).parquet(landing)
+    if source != "xml":
+        raise ValueError(f"unknown page source {source!r}")
+    files = (
+        reader.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("pathGlobFilter", "*.xml")
+        .option("recursiveFileLookup", "true")
+        .load(landing)
+    )
+    batch = F.regexp_extract(F.col("path"), r"/(?:batch_id=)?([0-9]+)/[^/]*$", 1)
+    return files.select(
+        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
+        F.when(batch != "", batch.cast("long")).alias("batch_id"),
+        F.col("modificationTime").alias("landed_at"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
 
 
 class EpochLog:
@@ -127,11 +153,11 @@ def parse_micro_batch(log: EpochLog, pages: DataFrame, epoch: int) -> None:
 
 def start_parse_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, source: str = "parquet") -> StreamingQuery:
     """Append the parsed records of every newly landed page under ``out``.
     Read the result with :func:`parsed_records`."""
     log = EpochLog(spark, out)
-    writer = stream_pages(spark, landing, max_files_per_trigger).writeStream.foreachBatch(
+    writer = stream_pages(spark, landing, max_files_per_trigger, source).writeStream.foreachBatch(
         lambda df, epoch: parse_micro_batch(log, df, epoch)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -165,7 +191,7 @@ def landed_date(pages: DataFrame) -> date:
 
 def start_update_stream(spark: SparkSession, store: TableStore, landing: str, model: Any,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, source: str = "parquet") -> StreamingQuery:
     """Keep ``store``'s main table current as batches land. Each update
     publishes a table version, its change set and a ledger row with its
     batch id; batches the ledger records are skipped."""
@@ -177,7 +203,7 @@ def start_update_stream(spark: SparkSession, store: TableStore, landing: str, mo
         finally:
             df.unpersist()
 
-    writer = stream_pages(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle).option(
+    writer = stream_pages(spark, landing, max_files_per_trigger, source).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
