@@ -309,6 +309,16 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return health.duplicate_keys(table(spark, root, "main_papers"))
 
 
+def journal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, papers and NULL ids of the main table per journal."""
+    return health.journal_summary(table(spark, root, "main_papers"))
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Papers whose reviewer labels disagree, for adjudication."""
+    return learn.label_conflicts(table(spark, root, "relevance_labels"))
+
+
 # --- search --------------------------------------------------------------------
 
 def search_any(spark: SparkSession, root: str) -> DataFrame:
@@ -589,8 +599,24 @@ LOOKBACK_WINDOW_SQL = (
 )
 
 
+JOURNAL_SUMMARY_SQL = (
+    "SELECT medline_ta, count(*)::BIGINT AS n_rows, count(DISTINCT pmid)::BIGINT AS n_papers, "
+    "count(*) FILTER (WHERE pmid IS NULL)::BIGINT AS n_null_ids FROM main_papers GROUP BY medline_ta"
+)
+
+LABEL_CONFLICTS_SQL = (
+    "WITH l AS (SELECT pmid, reviewer, lower(" + _sql_trim("label") + ") AS l FROM relevance_labels "
+    "WHERE pmid IS NOT NULL), u AS (SELECT * FROM l WHERE l IN ('relevant', 'irrelevant')) "
+    "SELECT pmid, count(*)::BIGINT AS n_labels, count(*) FILTER (WHERE l = 'relevant')::BIGINT AS n_relevant, "
+    "count(*) FILTER (WHERE l = 'irrelevant')::BIGINT AS n_irrelevant, "
+    "array_to_string(list_sort(list_distinct(list(reviewer))), '; ') AS reviewers FROM u GROUP BY pmid "
+    "HAVING count(*) FILTER (WHERE l = 'relevant') > 0 AND count(*) FILTER (WHERE l = 'irrelevant') > 0"
+)
+
 # Query name -> reference SQL, for the functions above that SQL can state.
 REFERENCE_SQL = {
+    "journal_summary": JOURNAL_SUMMARY_SQL,
+    "label_conflicts": LABEL_CONFLICTS_SQL,
     "xml_scan": XML_SCAN_RECORDS_SQL,
     "source_file": RECORDS_PER_PAGE_SQL,
     "page_audit": PAGE_STATUS_SQL,

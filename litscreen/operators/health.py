@@ -46,3 +46,15 @@ def key_health(table: DataFrame, key: str = KEY) -> DataFrame:
         (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_distinct"), F.lit(0)))
         .cast("long").alias("n_identical_extra"),
     )
+
+
+def journal_summary(table: DataFrame) -> DataFrame:
+    """Rows, distinct paper ids and NULL ids per journal (``medline_ta``) of
+    the main table. A journal holding a large share of the table is one
+    grouping key; map-side partial aggregation reduces it to one row per task
+    before the shuffle, and the distinct count is done in two steps."""
+    return table.groupBy("medline_ta").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("pmid").alias("n_papers"),
+        F.count_if(F.col("pmid").isNull()).alias("n_null_ids"),
+    )

@@ -102,3 +102,20 @@ def save(model: PipelineModel, path: str) -> str:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def label_conflicts(labels: DataFrame) -> DataFrame:
+    """Papers whose usable reviewer labels disagree: ``pmid, n_labels,
+    n_relevant, n_irrelevant, reviewers`` (distinct reviewers, sorted, joined
+    with ``'; '``). These need adjudication before they can train a model.
+    One aggregation on ``pmid`` with map-side partial counts."""
+    per = labels.where(F.col("pmid").isNotNull()).select(
+        "pmid", "reviewer", F.lower(strip_ws(F.col("label"))).alias("_l")
+    ).where(F.col("_l").isin("relevant", "irrelevant"))
+    out = per.groupBy("pmid").agg(
+        F.count(F.lit(1)).alias("n_labels"),
+        F.count_if(F.col("_l") == "relevant").alias("n_relevant"),
+        F.count_if(F.col("_l") == "irrelevant").alias("n_irrelevant"),
+        F.array_join(F.array_sort(F.collect_set("reviewer")), "; ").alias("reviewers"),
+    )
+    return out.where((F.col("n_relevant") > 0) & (F.col("n_irrelevant") > 0))
