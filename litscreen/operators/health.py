@@ -8,42 +8,46 @@ from pyspark.sql import functions as F
 KEY = "pmid"
 
 
-def _row_counts(table: DataFrame) -> DataFrame:
-    """Distinct whole rows (NULL equal to NULL) with how often each occurs."""
-    return table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _rows_per_key(table: DataFrame, key: str) -> DataFrame:
+    """Rows per id (NULL ids form one group); only the id column is read and
+    shuffled, with map-side partial counts."""
+    return table.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def _distinct_rows_per_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Distinct whole rows (NULL equal to NULL) per id, for the ids in
+    ``keys`` only. Identical rows share their id, so only ids on two or more
+    rows can hold repeats: whole rows are shuffled for those ids alone."""
+    rows = table.join(keys.select(key), table[key].eqNullSafe(keys[key]), "left_semi")
+    distinct = rows.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_distinct"))
 
 
 def duplicate_keys(table: DataFrame, key: str = KEY) -> DataFrame:
     """Non-null ids found on two or more rows: ``pmid, n_rows, n_distinct``
-    (rows with that id, and distinct whole rows among them).
-
-    Whole rows are grouped first, shuffled on every column, so a hot id
-    spreads over many tasks; the per-id fold then combines partial sums.
-    """
-    per_row = _row_counts(table.where(F.col(key).isNotNull()))
-    per_key = per_row.groupBy(key).agg(
-        F.sum("_copies").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).cast("long").alias("n_distinct"),
+    (rows with that id, and distinct whole rows among them)."""
+    repeated = _rows_per_key(table.select(key), key).where(F.col(key).isNotNull() & (F.col("_rows") >= 2))
+    distinct = _distinct_rows_per_key(table, repeated, key)
+    return repeated.join(distinct, key).select(
+        key, F.col("_rows").cast("long").alias("n_rows"), F.col("_distinct").cast("long").alias("n_distinct")
     )
-    return per_key.where(F.col("n_rows") >= 2)
 
 
 def key_health(table: DataFrame, key: str = KEY) -> DataFrame:
     """One row: ``n_rows, n_null_keys, n_keys, n_repeated_keys,
     n_rows_repeated, n_identical_extra``."""
-    per_row = _row_counts(table)
-    per_key = per_row.groupBy(key).agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
-    )
+    per_key = _rows_per_key(table.select(key), key)
+    distinct = _distinct_rows_per_key(table, per_key.where(F.col("_rows") >= 2), key)
+    folded = per_key.join(distinct.withColumnRenamed(key, "_k"), per_key[key].eqNullSafe(F.col("_k")), "left")
     nonnull = F.col(key).isNotNull()
-    return per_key.agg(
+    repeated = nonnull & (F.col("_rows") >= 2)
+    return folded.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(~nonnull, F.col("_rows"))), F.lit(0)).cast("long").alias("n_null_keys"),
         F.count_if(nonnull).cast("long").alias("n_keys"),
-        F.count_if(nonnull & (F.col("_rows") >= 2)).cast("long").alias("n_repeated_keys"),
-        F.coalesce(F.sum(F.when(nonnull & (F.col("_rows") >= 2), F.col("_rows"))), F.lit(0))
-        .cast("long").alias("n_rows_repeated"),
-        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_distinct"), F.lit(0)))
+        F.count_if(repeated).cast("long").alias("n_repeated_keys"),
+        F.coalesce(F.sum(F.when(repeated, F.col("_rows"))), F.lit(0)).cast("long").alias("n_rows_repeated"),
+        F.coalesce(F.sum(F.col("_rows") - F.coalesce(F.col("_distinct"), F.col("_rows"))), F.lit(0))
         .cast("long").alias("n_identical_extra"),
     )
 
