@@ -14,12 +14,17 @@ class NoSharedFolder(RuntimeError):
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set with ``SparkContext.setCheckpointDir``)."""
+    set with ``SparkContext.setCheckpointDir``); without one, a folder under
+    the session's SQL warehouse directory, the other location a cluster
+    configures for shared tables."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise NoSharedFolder(
-            "set spark.checkpoint.dir (a folder every executor can reach) before running jobs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise NoSharedFolder(
+                "set spark.checkpoint.dir (a folder every executor can reach) before running jobs"
+            )
+        root = warehouse.rstrip("/") + "/_litscreen_work"
     return root.rstrip("/")
 
 
