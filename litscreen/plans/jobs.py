@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +38,12 @@ Preprocess = Callable[[DataFrame], DataFrame]
 PROVENANCE = ["file_name", "added_date", "modified_date", "batch_id", "position"]
 
 
-def parse_pages(pages: DataFrame, permissive: bool = True) -> DataFrame:
+def parse_pages(pages: DataFrame, permissive: bool = True, deduplicated: bool = False) -> DataFrame:
     """Citation rows (19 columns plus ``batch_id`` and ``position``) of the
-    latest copy of every page. Cut-off records fail the read unless
-    ``permissive``."""
-    recs = page_records(latest_pages(pages), permissive)
+    latest copy of every page (``deduplicated``: the pages already are).
+    Cut-off records fail the read unless ``permissive``."""
+    latest = pages if deduplicated else latest_pages(pages)
+    recs = page_records(latest, permissive)
     return citations_from_records(recs, keep_extra=["batch_id", "position"])
 
 
@@ -51,15 +53,23 @@ def shape(citations: DataFrame, preprocess: Preprocess | None = None) -> DataFra
     return (preprocess or to_papers)(citations)
 
 
-def arrival_papers(pages: DataFrame, permissive: bool = True, latest_only: bool = False) -> DataFrame:
+def arrival_papers(pages: DataFrame, permissive: bool = True, latest_only: bool = False,
+                   deduplicated: bool = False) -> DataFrame:
     """Papers of a landed batch with their provenance columns; with
     ``latest_only`` only the newest version of each paper id is kept."""
-    shaped = to_papers(parse_pages(pages, permissive), keep=PROVENANCE)
+    shaped = to_papers(parse_pages(pages, permissive, deduplicated), keep=PROVENANCE)
     return keep_latest_version(shaped) if latest_only else shaped
 
 
-def _quarantine(pages: DataFrame, permissive: bool) -> dict[str, DataFrame]:
-    return {"quarantine": corrupt_records(latest_pages(pages))} if permissive else {}
+def _quarantine(latest: DataFrame, permissive: bool) -> dict[str, DataFrame]:
+    return {"quarantine": corrupt_records(latest)} if permissive else {}
+
+
+def _latest_for_run(pages: DataFrame) -> DataFrame:
+    """Latest copy of every page, kept for the run: records and quarantined
+    fragments both come from it, so pages are read and de-duplicated once.
+    A lost cached block is recomputed from the pages."""
+    return latest_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _stage_scored(store: TableStore, attempt: str, papers: DataFrame, model: Any) -> DataFrame:
@@ -75,11 +85,15 @@ def setup(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_id
     ledger row. A batch without records publishes an empty table."""
     version = store.next_version()
     attempt = store.new_attempt(version)
-    papers = shape(parse_pages(pages, permissive), preprocess)
-    scored = _stage_scored(store, attempt, papers, model)
-    table = keep_label(scored).select(*MAIN_COLUMNS)
-    return store.publish(table, "setup", as_of, batch_id, changes=table,
-                         side_tables=_quarantine(pages, permissive), attempt=attempt, version=version)
+    latest = _latest_for_run(pages)
+    try:
+        papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess)
+        scored = _stage_scored(store, attempt, papers, model)
+        table = keep_label(scored).select(*MAIN_COLUMNS)
+        return store.publish(table, "setup", as_of, batch_id, changes=table,
+                             side_tables=_quarantine(latest, permissive), attempt=attempt, version=version)
+    finally:
+        latest.unpersist()
 
 
 def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_id: int | None = None,
@@ -95,14 +109,18 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
     main = store.current()
     version = store.next_version()
     attempt = store.new_attempt(version)
-    if preprocess is None:
-        papers = arrival_papers(pages, permissive, latest_only).select(*PAPER_COLUMNS)
-    else:
-        papers = shape(parse_pages(pages, permissive), preprocess)
-    scored = _stage_scored(store, attempt, papers, model)
-    return store.publish(upsert_retract(main, scored), "update", as_of, batch_id,
-                         changes=relevant(scored), side_tables=_quarantine(pages, permissive),
-                         attempt=attempt, version=version)
+    latest = _latest_for_run(pages)
+    try:
+        if preprocess is None:
+            papers = arrival_papers(latest, permissive, latest_only, deduplicated=True).select(*PAPER_COLUMNS)
+        else:
+            papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess)
+        scored = _stage_scored(store, attempt, papers, model)
+        return store.publish(upsert_retract(main, scored), "update", as_of, batch_id,
+                             changes=relevant(scored), side_tables=_quarantine(latest, permissive),
+                             attempt=attempt, version=version)
+    finally:
+        latest.unpersist()
 
 
 def apply_removals(store: TableStore, removal_keys: DataFrame, as_of: date) -> tuple[int, int]:
