@@ -1,4 +1,4 @@
-"""The classifier contract: feature names and order, NULLs, label counts,
+"""The classifier interface: feature names and order, NULLs, label counts,
 batch independence, one evaluation per row, saved models."""
 
 import os
