@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: shaping, scoring, merging, searching,
+key checks and the relevance model."""

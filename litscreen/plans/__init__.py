@@ -1,0 +1 @@
+"""The versioned table store with its run ledger, and the jobs built on it."""

@@ -1,0 +1 @@
+"""Structured Streaming parse and update over a landing folder."""
