@@ -167,13 +167,10 @@ def custom_preprocess(spark: SparkSession, root: str, preprocess=fill_missing_te
     return keep_label(score(jobs.shape(table(spark, root, "citations"), preprocess), model))
 
 
-def _adopted(spark: SparkSession, root: str, with_history: bool = False) -> TableStore:
+def _adopted(spark: SparkSession, root: str) -> TableStore:
+    """A new store whose first version is the given main table."""
     st = TableStore(spark, new_folder(spark, "store"))
-    main = table(spark, root, "main_papers")
-    if with_history:
-        st.adopt(main, table(spark, root, "run_ledger"))
-    else:
-        st.publish(main, "adopt", RUN_DATE, None)
+    st.publish(table(spark, root, "main_papers"), "adopt", RUN_DATE, None)
     return st
 
 

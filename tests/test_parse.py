@@ -158,7 +158,9 @@ def test_dirty_ids_stay_text_then_cast(spark):
 
 
 def test_empty_batch_gives_typed_empty_result(spark):
-    empty = spark.createDataFrame([], P.PAGE_SCHEMA if hasattr(P, "PAGE_SCHEMA") else None)
+    from litscreen.schemas import PAGE_SCHEMA
+
+    empty = spark.createDataFrame([], PAGE_SCHEMA)
     out = jobs.parse_pages(empty)
     assert out.count() == 0
     assert "pmid" in out.columns and "added_date" in out.columns
