@@ -197,19 +197,42 @@ def select_recent(citations: DataFrame, queries: DataFrame, ledger: DataFrame, a
 
 def rebuild(store: TableStore, pages: DataFrame, model: Any,
             run_dates: dict[int, date] | None = None, permissive: bool = True) -> int:
-    """Rebuild the main table from all landed history: set up from the
-    first batch, then apply every later batch in ascending order. Each step
-    is published, so every step reads its predecessor from Parquet and the
-    plan never grows with the number of batches."""
-    batches = sorted(r[0] for r in pages.select("batch_id").distinct().collect() if r[0] is not None)
-    if not batches:
-        raise ValueError("no landed batch to rebuild from")
-    dates = run_dates or {}
-    first, later = batches[0], batches[1:]
-    when = dates.get(first, date.today())
-    version = setup(store, pages.where(F.col("batch_id") == first), model, when, first, permissive)
-    for b in later:
-        when = dates.get(b, date.today())
-        v = update(store, pages.where(F.col("batch_id") == b), model, when, b, permissive)
-        version = v if v is not None else version
-    return version
+    """Rebuild the main table from all landed history in one pass.
+
+    Applying the first batch as a setup and every later batch in ascending
+    order as an update leaves, for each paper id, exactly the relevant
+    arrivals of the last batch that id arrived in (an update removes every
+    row of an arriving id before adding its relevant arrivals), plus every
+    relevant arrival with a NULL id, which nothing ever removes. So all pages
+    are parsed and scored once, the last batch per id is one aggregation, and
+    one join keeps the rows of that batch: no per-batch rewrite of the table.
+
+    The result is published once; the ledger gets one row per folded batch,
+    in batch order, all naming that version, so later runs skip them.
+    """
+    version = store.next_version()
+    attempt = store.new_attempt(version)
+    latest = _latest_for_run(pages)
+    try:
+        papers = arrival_papers(latest, permissive, deduplicated=True).select(*PAPER_COLUMNS, "batch_id")
+        scored = _stage_scored(store, attempt, papers, model)
+        last = (
+            scored.where(F.col("pmid").isNotNull())
+            .groupBy("pmid")
+            .agg(F.max("batch_id").alias("_last_batch"))
+        )
+        kept = scored.join(last, "pmid", "left").where(
+            F.col("pmid").isNull() | (F.col("batch_id") == F.col("_last_batch"))
+        )
+        batches = sorted(r[0] for r in latest.select("batch_id").distinct().collect() if r[0] is not None)
+        if not batches:
+            raise ValueError("no landed batch to rebuild from")
+        dates = run_dates or {}
+        table = keep_label(kept).select(*MAIN_COLUMNS)
+        folded = [("update", dates.get(b, date.today()), b) for b in batches[1:]]
+        return store.publish(table, "setup", dates.get(batches[0], date.today()), batches[0],
+                             changes=relevant(scored.where(F.col("batch_id") == batches[-1])),
+                             side_tables=_quarantine(latest, permissive), attempt=attempt,
+                             version=version, folded=folded)
+    finally:
+        latest.unpersist()

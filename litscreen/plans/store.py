@@ -107,11 +107,14 @@ class TableStore:
         side_tables: dict[str, DataFrame] | None = None,
         attempt: str | None = None,
         version: int | None = None,
+        folded: list[tuple[str, date, int]] | None = None,
     ) -> int:
         """Write ``table`` (and its change set and side tables) as a new
         version, then append the ledger row that makes it current. Returns the
         version; the row count recorded in the ledger is read from the written
-        files' metadata."""
+        files' metadata. ``folded`` lists further (kind, as_of, batch_id) runs
+        the same table already reflects; their rows take the next versions and
+        are appended in the same write."""
         version = version or self.next_version()
         attempt = attempt or self.new_attempt(version)
         if side_tables:
@@ -121,13 +124,19 @@ class TableStore:
             changes.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/changes")
         table.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/papers")
         n_rows = self.spark.read.parquet(f"{attempt}/papers").count()
-        self.append_ledger(version, kind, as_of, batch_id, n_rows, attempt)
-        return version
+        rows = [(version, kind, as_of, batch_id, n_rows, attempt)]
+        for i, (k, when, b) in enumerate(folded or [], start=1):
+            rows.append((version + i, k, when, b, n_rows, attempt))
+        self._append_rows(rows)
+        return rows[-1][0]
 
     def append_ledger(self, version: int, kind: str, as_of: date, batch_id: int | None,
                       n_rows: int | None, location: str | None) -> None:
-        row = [(version, kind, as_of, batch_id, n_rows, location)]
-        self.spark.createDataFrame(row, STORE_LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self._append_rows([(version, kind, as_of, batch_id, n_rows, location)])
+
+    def _append_rows(self, rows: list[tuple]) -> None:
+        """One append (one file): the rows become visible together."""
+        self.spark.createDataFrame(rows, STORE_LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.ledger_path
         )
 

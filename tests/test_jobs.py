@@ -147,3 +147,14 @@ def test_xml_export_round_trip(spark, sf_small, which):
             for c in cols]
     assert Counter(src.select(*norm).collect()) == Counter(back.select(*cols).collect())
     assert back.select("file_name").distinct().count() >= -(-src.count() // 50)
+
+
+def test_rebuild_records_every_batch_once_in_one_commit(spark, scratch, sf_small):
+    pages = catalog.landing(spark, sf_small)
+    st = TableStore(spark, os.path.join(scratch, "store"))
+    v = jobs.rebuild(st, pages, RULE)
+    led = st.ledger().orderBy("version").collect()
+    batches = sorted(r[0] for r in pages.select("batch_id").distinct().collect())
+    assert [r["batch_id"] for r in led] == batches and led[-1]["version"] == v
+    assert len({r["location"] for r in led}) == 1
+    assert jobs.update(st, pages.where(F.col("batch_id") == batches[-1]), RULE, DAY, batches[-1]) is None
