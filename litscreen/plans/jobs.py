@@ -27,7 +27,7 @@ from litscreen.operators.merge import keep_latest_version, relevant, remove_keys
 from litscreen.operators.prepare import to_papers
 from litscreen.operators.scoring import keep_label, score
 from litscreen.operators.search import changed_since, search_any, search_terms
-from litscreen.plans.store import TableStore, resolve_window
+from litscreen.plans.store import TableStore, id_range, resolve_window
 from litscreen.schemas import MAIN_COLUMNS, PAGE_SIZE, PAPER_COLUMNS
 from litscreen.sources.citations import citations_from_records
 from litscreen.sources.export import write_citations
@@ -101,12 +101,13 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
            latest_only: bool = False) -> int | None:
     """Merge one batch into the current table (see
     :func:`~litscreen.operators.merge.upsert_retract`) and write its change
-    set beside it. A batch the ledger already records is skipped (returns
+    set beside it. Only the stored id ranges the arrivals fall in are read
+    and rewritten; relevant arrivals with a NULL id are added to the NULL
+    range without rewriting it. A batch the ledger already records is skipped (returns
     None). With ``latest_only`` only the newest version of each paper in the
     batch is applied."""
     if batch_id is not None and store.has_batch(batch_id):
         return None
-    main = store.current()
     version = store.next_version()
     attempt = store.new_attempt(version)
     latest = _latest_for_run(pages)
@@ -116,9 +117,14 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
         else:
             papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess)
         scored = _stage_scored(store, attempt, papers, model)
-        return store.publish(upsert_retract(main, scored), "update", as_of, batch_id,
+        # Only the id ranges the arrivals fall in are read and rewritten; the
+        # number of ranges is small, so their list is collected.
+        touched = sorted(
+            r[0] for r in scored.where(F.col("pmid").isNotNull()).select(id_range(F.col("pmid"))).distinct().collect()
+        )
+        return store.publish(upsert_retract(store.current(touched), scored), "update", as_of, batch_id,
                              changes=relevant(scored), side_tables=_quarantine(latest, permissive),
-                             attempt=attempt, version=version)
+                             attempt=attempt, version=version, replaces=touched)
     finally:
         latest.unpersist()
 

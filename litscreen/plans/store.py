@@ -2,10 +2,12 @@
 
 Layout under ``root`` (any path Spark can write: HDFS, object store, local)::
 
-    ledger/                       one Parquet row per published run
-    v<version>-<attempt>/papers   the main table of that version
-    v<version>-<attempt>/changes  its change set (relevant arrivals)
-    v<version>-<attempt>/...      other side tables of the run
+    ledger/                                 one Parquet row per published run
+    v<version>-<attempt>/papers/_range=<k>  rows written by that run, per id range
+    v<version>-<attempt>/manifest           (range, path, n_rows) of every range
+                                            folder making up that version
+    v<version>-<attempt>/changes            its change set (relevant arrivals)
+    v<version>-<attempt>/...                other side tables of the run
 
 A run writes its files into a fresh attempt folder, then appends its ledger
 row; the ledger row is the commit point. A run that fails before that row
@@ -13,6 +15,13 @@ leaves the previous version and ledger in force, and its folder is simply
 never referenced. Nothing is overwritten in place, so a job may read the
 current table while writing the next one.
 
+The table is stored in ranges of ``RANGE_WIDTH`` paper ids (NULL ids form a
+range of their own). A version is the set of range folders its manifest
+names, which may come from earlier versions: an update rewrites only the
+ranges its arrivals fall in and reuses the rest by reference. New papers and
+revisions cluster in recent id ranges, so a daily update rewrites a small
+part of the table instead of all of it. Nothing is ever deleted.
+
 Ledger columns: ``version, kind, as_of, batch_id, n_rows, location``. A row
 with NULL ``n_rows`` is a failed run. ``batch_id`` names the landed batch a
 setup or update applied; maintenance runs (removals, re-scoring) leave it
@@ -24,13 +33,27 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litscreen.schemas import LEDGER_SCHEMA, MAIN_COLUMNS, MAIN_SCHEMA
 
 STORE_LEDGER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("location", T.StringType())])
+MANIFEST_SCHEMA = T.StructType(
+    [T.StructField("range", T.LongType()), T.StructField("path", T.StringType()),
+     T.StructField("n_rows", T.LongType())]
+)
+_RANGED_SCHEMA = T.StructType(MAIN_SCHEMA.fields + [T.StructField("_range", T.LongType())])
+
+# Paper ids per stored range, and the range that holds rows with a NULL id.
+RANGE_WIDTH = 1_000_000
+NULL_RANGE = -(1 << 40)
+
+
+def id_range(pmid: Column) -> Column:
+    """The stored range of a paper id."""
+    return F.coalesce(F.floor(pmid.cast("double") / F.lit(RANGE_WIDTH)).cast("long"), F.lit(NULL_RANGE))
 
 
 class NoCurrentTable(RuntimeError):
@@ -71,12 +94,25 @@ class TableStore:
         row = self.ledger().agg(F.max("version").alias("v")).collect()[0]
         return int(row["v"] or 0) + 1
 
-    def current(self) -> DataFrame:
-        """The main table of the newest successful run."""
+    def _manifest(self, location: str) -> list:
+        """Range folders of a version (one row per folder; the number of id
+        ranges is small, so they are collected)."""
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{location}/manifest").collect()
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], MAIN_SCHEMA)
+        return self.spark.read.schema(MAIN_SCHEMA).parquet(*paths)
+
+    def current(self, ranges: list[int] | None = None) -> DataFrame:
+        """The main table of the newest successful run; with ``ranges``, only
+        the rows stored in those id ranges (only their files are read)."""
         head = self._head()
         if head is None:
             raise NoCurrentTable(f"no published table under {self.root}")
-        return self.spark.read.schema(MAIN_SCHEMA).parquet(f"{head['location']}/papers")
+        wanted = None if ranges is None else set(ranges)
+        paths = [r["path"] for r in self._manifest(head["location"]) if wanted is None or r["range"] in wanted]
+        return self._read(paths)
 
     def current_changes(self) -> DataFrame:
         head = self._head()
@@ -108,13 +144,16 @@ class TableStore:
         attempt: str | None = None,
         version: int | None = None,
         folded: list[tuple[str, date, int]] | None = None,
+        replaces: list[int] | None = None,
     ) -> int:
         """Write ``table`` (and its change set and side tables) as a new
         version, then append the ledger row that makes it current. Returns the
         version; the row count recorded in the ledger is read from the written
         files' metadata. ``folded`` lists further (kind, as_of, batch_id) runs
         the same table already reflects; their rows take the next versions and
-        are appended in the same write."""
+        are appended in the same write. With ``replaces``, ``table`` holds only
+        the new rows of those id ranges (and rows to add to the NULL range);
+        every other range is carried over from the current version."""
         version = version or self.next_version()
         attempt = attempt or self.new_attempt(version)
         if side_tables:
@@ -122,14 +161,34 @@ class TableStore:
                 df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
         if changes is not None:
             changes.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/changes")
-        table.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/papers")
-        n_rows = self.spark.read.parquet(f"{attempt}/papers").count()
+        manifest = self._write_ranges(table, attempt)
+        if replaces is not None:
+            head = self._head()
+            kept = [] if head is None else [
+                (r["range"], r["path"], r["n_rows"]) for r in self._manifest(head["location"])
+                if r["range"] not in set(replaces)
+            ]
+            manifest = kept + manifest
+        self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{attempt}/manifest"
+        )
+        n_rows = sum(int(m[2]) for m in manifest)
         rows = [(version, kind, as_of, batch_id, n_rows, attempt)]
         for i, (k, when, b) in enumerate(folded or [], start=1):
             rows.append((version + i, k, when, b, n_rows, attempt))
         self._append_rows(rows)
         return rows[-1][0]
 
+    def _write_ranges(self, table: DataFrame, attempt: str) -> list[tuple[int, str, int]]:
+        """Write rows partitioned by id range; returns their manifest rows,
+        with counts read from the written files."""
+        out = f"{attempt}/papers"
+        table.select(*MAIN_COLUMNS).withColumn("_range", id_range(F.col("pmid"))).write.mode(
+            "errorifexists"
+        ).partitionBy("_range").parquet(out)
+        counts = self.spark.read.schema(_RANGED_SCHEMA).parquet(out).groupBy("_range").count().collect()
+        return sorted((int(r["_range"]), f"{out}/_range={int(r['_range'])}", int(r["count"])) for r in counts)
+
     def append_ledger(self, version: int, kind: str, as_of: date, batch_id: int | None,
                       n_rows: int | None, location: str | None) -> None:
         self._append_rows([(version, kind, as_of, batch_id, n_rows, location)])
@@ -152,7 +211,10 @@ class TableStore:
             raise NoCurrentTable("the run history records no successful run")
         version = int(newest[0]["version"])
         attempt = self.new_attempt(version)
-        table.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/papers")
+        manifest = self._write_ranges(table, attempt)
+        self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{attempt}/manifest"
+        )
         table.limit(0).select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/changes")
         loc = F.when(F.col("version") == F.lit(version), F.lit(attempt)).cast("string")
         hist.withColumn("location", loc).coalesce(1).write.mode("append").parquet(self.ledger_path)

@@ -158,3 +158,22 @@ def test_rebuild_records_every_batch_once_in_one_commit(spark, scratch, sf_small
     assert [r["batch_id"] for r in led] == batches and led[-1]["version"] == v
     assert len({r["location"] for r in led}) == 1
     assert jobs.update(st, pages.where(F.col("batch_id") == batches[-1]), RULE, DAY, batches[-1]) is None
+
+
+def test_update_rewrites_only_the_id_ranges_it_touches(spark, scratch, sf_mid):
+    from litscreen.plans.store import id_range
+
+    st = store(spark, scratch, sf_mid)
+    head = lambda: st.ledger().where("n_rows is not null").orderBy(F.col("version").desc()).first()["location"]
+    before = {r["range"]: r["path"] for r in st._manifest(head())}
+    scored = score(catalog._arrivals(spark, sf_mid, 22), RULE)
+    touched = {r[0] for r in scored.where("pmid is not null").select(id_range(F.col("pmid"))).distinct().collect()}
+    jobs.update(st, catalog.landing(spark, sf_mid, 22), RULE, DAY, 22)
+    after = {}
+    for r in st._manifest(head()):
+        after.setdefault(r["range"], []).append(r["path"])
+    for rng, path in before.items():
+        if rng not in touched:
+            assert path in after[rng]
+    assert all(p.startswith(head()) for rng in touched & set(after) for p in after[rng])
+    assert st.ledger().orderBy(F.col("version").desc()).first()["n_rows"] == st.current().count()
