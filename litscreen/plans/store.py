@@ -183,9 +183,14 @@ class TableStore:
         """Write rows partitioned by id range; returns their manifest rows,
         with counts read from the written files."""
         out = f"{attempt}/papers"
-        table.select(*MAIN_COLUMNS).withColumn("_range", id_range(F.col("pmid"))).write.mode(
-            "errorifexists"
-        ).partitionBy("_range").parquet(out)
+        ranged = table.select(*MAIN_COLUMNS).withColumn("_range", id_range(F.col("pmid")))
+        # Range-partition by (range, id, row hash) so that each task holds a
+        # contiguous span of ranges (few files per range, ids sorted for Parquet
+        # min/max skipping) and a hot id or the NULL range spreads over tasks.
+        ranged = ranged.repartitionByRange(
+            F.col("_range"), F.col("pmid"), F.xxhash64(*[F.col(c) for c in MAIN_COLUMNS])
+        ).sortWithinPartitions("_range", "pmid")
+        ranged.write.mode("errorifexists").partitionBy("_range").parquet(out)
         counts = self.spark.read.schema(_RANGED_SCHEMA).parquet(out).groupBy("_range").count().collect()
         return sorted((int(r["_range"]), f"{out}/_range={int(r['_range'])}", int(r["count"])) for r in counts)
 
