@@ -175,3 +175,23 @@ def test_latest_copy_of_refetched_page_wins(spark):
     assert got == {(1, "p.xml"): "new", (2, "p.xml"): "other batch", (1, "q.xml"): "b"}
     again = P.latest_pages(P.latest_pages(df))
     assert sorted(again.collect()) == sorted(P.latest_pages(df).collect())
+
+
+def test_read_citations_spreads_pages_over_requested_partitions(spark, scratch):
+    from litscreen.sources.citations import read_citations
+
+    for i in range(4):
+        write(scratch, f"page{i}.xml", GOLDEN.replace(">101<", f">10{i}1<"))
+    one = read_citations(spark, scratch)
+    spread = read_citations(spark, scratch, partitions=3)
+    assert spread.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, spread.collect()))
+    assert one.columns == list(EXPECTED_1)[:16] + ["file_name", "added_date", "modified_date"]
+
+
+def test_work_folders_live_under_the_checkpoint_dir(spark):
+    from litscreen.workspace import new_folder, shared_root
+
+    root = shared_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert new_folder(spark, "x").startswith(root + "/litscreen/x-")
