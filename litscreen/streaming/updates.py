@@ -173,9 +173,13 @@ def apply_micro_batch(store: TableStore, pages: DataFrame, model: Any,
     """Apply every batch of one micro-batch that the ledger does not record,
     in ascending batch order; returns the batch ids applied."""
     ids = sorted(r[0] for r in pages.select("batch_id").distinct().collect() if r[0] is not None)
+    recorded = {
+        r[0] for r in store.ledger().where(F.col("batch_id").isNotNull() & F.col("n_rows").isNotNull())
+        .select("batch_id").distinct().collect()
+    }
     applied = []
     for b in ids:
-        if store.has_batch(b):
+        if b in recorded:
             continue
         batch_pages = pages.where(F.col("batch_id") == b)
         when = run_date(batch_pages) if run_date else landed_date(batch_pages)
