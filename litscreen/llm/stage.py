@@ -1,0 +1,16 @@
+"""Keep intermediate rows where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from litscreen.workspace import new_folder
+
+
+def staged(df: DataFrame, label: str = "rows") -> DataFrame:
+    """``df`` written once as Parquet to the session's shared folder and read
+    back: later steps neither compute it again nor depend on the executors
+    that made it."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
