@@ -34,7 +34,7 @@ LEAF_CHARS = 1 << 14
 #: Matches up to this many bytes are merged directly.
 LEAF_BYTES = 1 << 10
 #: Words remembered by one worker before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 _SAFE_CUT = re.compile(r"\S(?=\s)")
 # A space that would cut a longer run of white space in two.

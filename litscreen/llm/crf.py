@@ -20,7 +20,7 @@ TOKEN = re.compile(r"\w+|[^\w\s]|\n")
 #: Longer chains are cut, so that a batch needs few steps.
 CHAIN_WORDS = 128
 #: Words whose table rows a worker keeps before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 Features = Callable[[str], Sequence[str]]
 

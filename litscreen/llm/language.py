@@ -22,7 +22,7 @@ SAMPLE_DOCUMENTS = 400
 ORDER = 5
 DISCOUNT = 0.75
 #: Words whose costs a worker keeps before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 RESULT = "lang string, score double, bits double, accepted boolean"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
