@@ -15,6 +15,7 @@ fitted classifier instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from typing import Any
 
@@ -93,11 +94,11 @@ def parse_journal_dates(spark: SparkSession, root: str, batch_id: int = UPDATE_B
 
 
 def source_file(spark: SparkSession, root: str) -> DataFrame:
-    return pages_mod.source_file(pages_mod.latest_pages(landing(spark, root)))
+    return pages_mod.source_file(landing(spark, root))
 
 
 def page_audit(spark: SparkSession, root: str) -> DataFrame:
-    return pages_mod.page_audit(pages_mod.latest_pages(landing(spark, root)))
+    return pages_mod.page_audit(landing(spark, root))
 
 
 def corrupt_records(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +119,7 @@ def late_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return pages_mod.batch_inventory(pages_mod.latest_pages(landing(spark, root)))
+    return pages_mod.batch_inventory(landing(spark, root))
 
 
 # --- shaping and scoring -------------------------------------------------------
@@ -213,8 +214,11 @@ def rebuild_table(spark: SparkSession, root: str, model: Any = DEFAULT_MODEL) ->
     return st.current()
 
 
-def _hits(spark: SparkSession, root: str) -> DataFrame:
-    return search.search_any(table(spark, root, "citations"), search.search_terms(table(spark, root, "search_queries")))
+def _hits(spark: SparkSession, root: str, first: Callable[[DataFrame], DataFrame] = lambda c: c) -> DataFrame:
+    """Citations that match the saved searches; ``first`` narrows them before
+    any text is searched."""
+    terms = search.search_terms(table(spark, root, "search_queries"))
+    return search.search_any(first(table(spark, root, "citations")), terms)
 
 
 def select_all_job(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +248,11 @@ def _arrivals(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str, batch_id: int, model: Any) -> DataFrame:
-    return score(_arrivals(spark, root, batch_id), model)
+    """Scored arrivals, written once: what reads them several times neither
+    parses nor scores them again."""
+    folder = new_folder(spark, "arrivals")
+    score(_arrivals(spark, root, batch_id), model).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def common_keys(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH) -> DataFrame:
@@ -268,7 +276,10 @@ def upsert_retract(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH,
 
 def change_set(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH,
                model: Any = DEFAULT_MODEL) -> DataFrame:
-    return merge.relevant(_scored(spark, root, batch_id, model))
+    """The change set that the update job writes beside the new table."""
+    st = _adopted(spark, root)
+    jobs.update(st, landing(spark, root, batch_id), model, RUN_DATE, batch_id)
+    return st.current_changes()
 
 
 def retracted_keys(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH,
@@ -337,19 +348,19 @@ def _window(as_of: date, days: int) -> tuple[date, date]:
 def modified_since(spark: SparkSession, root: str, as_of: date = RUN_DATE,
                    days: int = LOOKBACK_DAYS) -> DataFrame:
     start, end = _window(as_of, days)
-    return search.changed_since(_hits(spark, root), start, end, on=("modified_date",))
+    return _hits(spark, root, lambda c: search.changed_since(c, start, end, on=("modified_date",)))
 
 
 def added_since(spark: SparkSession, root: str, as_of: date = RUN_DATE,
                 days: int = LOOKBACK_DAYS) -> DataFrame:
     start, end = _window(as_of, days)
-    return search.changed_since(_hits(spark, root), start, end, on=("added_date",))
+    return _hits(spark, root, lambda c: search.changed_since(c, start, end, on=("added_date",)))
 
 
 def new_or_modified(spark: SparkSession, root: str, as_of: date = RUN_DATE,
                     days: int = LOOKBACK_DAYS) -> DataFrame:
     start, end = _window(as_of, days)
-    return search.new_or_modified(_hits(spark, root), start, end)
+    return _hits(spark, root, lambda c: search.changed_since(c, start, end)).select("pmid").distinct()
 
 
 def hit_count(spark: SparkSession, root: str) -> DataFrame:

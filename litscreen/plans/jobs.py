@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litscreen.functions.keys import pmid_to_int
 from litscreen.operators.merge import keep_latest_version, relevant, remove_keys, upsert_retract
 from litscreen.operators.prepare import to_papers
 from litscreen.operators.scoring import keep_label, score
@@ -61,8 +62,11 @@ def arrival_papers(pages: DataFrame, permissive: bool = True, latest_only: bool
     return keep_latest_version(shaped) if latest_only else shaped
 
 
-def _quarantine(latest: DataFrame, permissive: bool) -> dict[str, DataFrame]:
-    return {"quarantine": corrupt_records(latest)} if permissive else {}
+def _side_tables(latest: DataFrame, permissive: bool) -> dict[str, DataFrame]:
+    """What a run keeps beside its table: the pages it applied, and cut-off
+    records that it passed over."""
+    pages = {"pages": latest.select("batch_id", "file_name")}
+    return pages | ({"quarantine": corrupt_records(latest)} if permissive else {})
 
 
 def _latest_for_run(pages: DataFrame) -> DataFrame:
@@ -91,22 +95,23 @@ def setup(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_id
         scored = _stage_scored(store, attempt, papers, model)
         table = keep_label(scored).select(*MAIN_COLUMNS)
         return store.publish(table, "setup", as_of, batch_id, changes=table,
-                             side_tables=_quarantine(latest, permissive), attempt=attempt, version=version)
+                             side_tables=_side_tables(latest, permissive), attempt=attempt, version=version)
     finally:
         latest.unpersist()
 
 
 def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_id: int | None = None,
            permissive: bool = True, preprocess: Preprocess | None = None,
-           latest_only: bool = False) -> int | None:
+           latest_only: bool = False, late: bool = False) -> int | None:
     """Merge one batch into the current table (see
     :func:`~litscreen.operators.merge.upsert_retract`) and write its change
     set beside it. Only the stored id ranges the arrivals fall in are read
     and rewritten; relevant arrivals with a NULL id are added to the NULL
-    range without rewriting it. A batch the ledger already records is skipped (returns
-    None). With ``latest_only`` only the newest version of each paper in the
-    batch is applied."""
-    if batch_id is not None and store.has_batch(batch_id):
+    range without rewriting it. A batch the ledger already records is skipped
+    (returns None), unless ``pages`` are ``late`` ones that it lacked. With
+    ``latest_only`` only the newest version of each paper in the batch is
+    applied."""
+    if batch_id is not None and not late and store.has_batch(batch_id):
         return None
     version = store.next_version()
     attempt = store.new_attempt(version)
@@ -115,7 +120,11 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
         if preprocess is None:
             papers = arrival_papers(latest, permissive, latest_only, deduplicated=True).select(*PAPER_COLUMNS)
         else:
-            papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess)
+            citations = parse_pages(latest, permissive, deduplicated=True)
+            if latest_only:
+                keyed = citations.withColumn("_id", pmid_to_int(F.col("pmid")))
+                citations = keep_latest_version(keyed, "_id").drop("_id")
+            papers = shape(citations, preprocess)
         scored = _stage_scored(store, attempt, papers, model)
         # Only the id ranges the arrivals fall in are read and rewritten; the
         # number of ranges is small, so their list is collected.
@@ -123,7 +132,7 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
             r[0] for r in scored.where(F.col("pmid").isNotNull()).select(id_range(F.col("pmid"))).distinct().collect()
         )
         return store.publish(upsert_retract(store.current(touched), scored), "update", as_of, batch_id,
-                             changes=relevant(scored), side_tables=_quarantine(latest, permissive),
+                             changes=relevant(scored), side_tables=_side_tables(latest, permissive),
                              attempt=attempt, version=version, replaces=touched)
     finally:
         latest.unpersist()
@@ -142,8 +151,10 @@ def apply_removals(store: TableStore, removal_keys: DataFrame, as_of: date) -> t
 def rescore(store: TableStore, model: Any, as_of: date) -> int:
     """Score the current table again with ``model`` and keep only the papers
     it still calls ``Relevant``; publish as a new version."""
-    main = store.current().select(*PAPER_COLUMNS)
-    return store.publish(keep_label(score(main, model)), "rescore", as_of, None)
+    version = store.next_version()
+    attempt = store.new_attempt(version)
+    scored = _stage_scored(store, attempt, store.current().select(*PAPER_COLUMNS), model)
+    return store.publish(keep_label(scored), "rescore", as_of, None, attempt=attempt, version=version)
 
 
 @dataclass
@@ -196,7 +207,7 @@ def select_recent(citations: DataFrame, queries: DataFrame, ledger: DataFrame, a
     newest row is exported as XML pages into the new landing ``folder``."""
     start, end, _ = resolve_window(ledger, as_of)
     terms = search_terms(queries)
-    selected = changed_since(search_any(citations, terms), start, end)
+    selected = search_any(changed_since(citations, start, end), terms)
     newest, n = _stage_and_export(newest_rows(selected), folder, page_size)
     return Selection(newest.select("pmid"), folder, n, -(-n // page_size))
 
@@ -238,7 +249,7 @@ def rebuild(store: TableStore, pages: DataFrame, model: Any,
         folded = [("update", dates.get(b, date.today()), b) for b in batches[1:]]
         return store.publish(table, "setup", dates.get(batches[0], date.today()), batches[0],
                              changes=relevant(scored.where(F.col("batch_id") == batches[-1])),
-                             side_tables=_quarantine(latest, permissive), attempt=attempt,
+                             side_tables=_side_tables(latest, permissive), attempt=attempt,
                              version=version, folded=folded)
     finally:
         latest.unpersist()

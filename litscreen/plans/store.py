@@ -31,7 +31,7 @@ NULL, so the last *fetch* (see :func:`last_run`) only counts batch runs.
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +130,18 @@ class TableStore:
         )
         return bool(hit)
 
+    def batch_pages(self, batch_id: int) -> DataFrame | None:
+        """File names of the pages that runs of ``batch_id`` applied; None when
+        the ledger has the batch from elsewhere, without its pages."""
+        runs = self.ledger().where((F.col("batch_id") == F.lit(batch_id)) & F.col("n_rows").isNotNull()).collect()
+        if any(r["location"] is None for r in runs):
+            return None
+        paths = [f"{r['location']}/pages" for r in runs]
+        if not paths:
+            return self.spark.createDataFrame([], "file_name string")
+        pages = self.spark.read.schema("batch_id long, file_name string").parquet(*paths)
+        return pages.where(F.col("batch_id") == F.lit(batch_id)).select("file_name").distinct()
+
     def new_attempt(self, version: int) -> str:
         return f"{self.root}/v{version}-{uuid.uuid4().hex[:12]}"
 
@@ -236,40 +248,31 @@ def last_run(ledger: DataFrame) -> DataFrame:
     return best.where(F.col("r").isNotNull()).select("r.version", "r.as_of", "r.batch_id")
 
 
+WINDOW_SCHEMA = "last_run date, as_of date, days int, window_start date, window_end date"
+
+
 class RunTooSoon(RuntimeError):
-    """The last run is less than one day before the run date."""
+    """There is no last run, or it is less than one day before the run date."""
 
 
 def lookback_window(ledger: DataFrame, as_of: date) -> DataFrame:
     """One row: ``last_run, as_of, days, window_start, window_end``, where
     ``days = (as_of - last_run) + 1`` (one day of overlap) and the window is
-    ``as_of - days`` to ``as_of``. Evaluating it fails when there is no last
-    run or when it is less than one day before ``as_of``."""
-    best = ledger.where(F.col("batch_id").isNotNull()).agg(F.max_by("as_of", "version").alias("L"))
-    a = F.lit(as_of)
-    gap = F.datediff(a, F.col("L"))
-    days = (
-        F.when(F.col("L").isNull(), F.raise_error(F.lit("no last run in the run ledger")))
-        .when(gap < 1, F.raise_error(F.concat(F.lit("last run "), F.col("L").cast("string"),
-                                               F.lit(" is less than one day before "), a.cast("string"))))
-        .otherwise(gap + 1)
-    )
-    return best.select(
-        F.col("L").alias("last_run"),
-        a.alias("as_of"),
-        days.cast("int").alias("days"),
-    ).select(
-        "last_run", "as_of", "days",
-        F.date_sub(F.col("as_of"), F.col("days")).alias("window_start"),
-        F.col("as_of").alias("window_end"),
-    )
+    ``as_of - days`` to ``as_of``. Fails at once with :class:`RunTooSoon` when
+    there is no last run or it is less than one day before ``as_of``."""
+    newest = last_run(ledger).collect()
+    if not newest:
+        raise RunTooSoon("no last run in the run ledger")
+    last = newest[0]["as_of"]
+    days = (as_of - last).days + 1
+    if days < 2:
+        raise RunTooSoon(f"last run {last} is less than one day before {as_of}")
+    row = (last, as_of, days, as_of - timedelta(days=days), as_of)
+    return ledger.sparkSession.createDataFrame([row], WINDOW_SCHEMA)
 
 
 def resolve_window(ledger: DataFrame, as_of: date) -> tuple[date, date, int]:
-    """Compute the look-back window on the driver (one row), failing before
-    any write when the run is too soon or there is no last run."""
-    try:
-        row = lookback_window(ledger, as_of).collect()[0]
-    except Exception as exc:
-        raise RunTooSoon(str(exc).splitlines()[0]) from exc
-    return row["window_start"], row["window_end"], int(row["days"])
+    """Start, end and days of the look-back window. Fails before any write
+    when the run is too soon or there is no last run."""
+    row = lookback_window(ledger, as_of).first()
+    return row["window_start"], row["window_end"], row["days"]

@@ -129,32 +129,36 @@ def page_status(content: Column) -> Column:
 
 
 def page_audit(pages: DataFrame) -> DataFrame:
-    """Classify every page instead of failing on damaged ones: ``batch_id,
-    file_name, status, n_records``."""
-    return pages.select(
-        "batch_id",
-        "file_name",
-        page_status(F.col("content")).alias("status"),
-        X.record_count(F.col("content")).alias("n_records"),
-    )
+    """Classify the latest copy of every page instead of failing on damaged
+    ones: ``batch_id, file_name, status, n_records``."""
+    return audited_pages(pages).select("batch_id", "file_name", "status", "n_records")
 
 
 def source_file(pages: DataFrame) -> DataFrame:
-    """Complete records per page: ``batch_id, file_name, n_records``."""
-    return pages.select("batch_id", "file_name", X.record_count(F.col("content")).alias("n_records"))
+    """Complete records in the latest copy of each page: ``batch_id,
+    file_name, n_records``."""
+    return audited_pages(pages, status=False).select("batch_id", "file_name", "n_records")
+
+
+def audited_pages(pages: DataFrame, status: bool = True) -> DataFrame:
+    """``batch_id, file_name, landed_at, n_records`` and ``status`` of the
+    latest copy of every page. Every copy is audited where it is read, so no
+    page text crosses the shuffle. Of copies landed at the same instant, one is
+    chosen by a digest of its text."""
+    facts = [X.record_count(F.col("content")).alias("n_records")]
+    if status:
+        facts.append(page_status(F.col("content")).alias("status"))
+    narrow = pages.select(*PAGE_KEY, "landed_at", F.xxhash64("content").alias("digest"), *facts)
+    names = [c for c in narrow.columns if c not in PAGE_KEY]
+    newest = narrow.groupBy(*PAGE_KEY).agg(F.max(F.struct(*names)).alias("best"))
+    return newest.select(*PAGE_KEY, *[F.col("best")[c].alias(c) for c in names if c != "digest"])
 
 
 def batch_inventory(pages: DataFrame) -> DataFrame:
     """Per batch: pages, complete records, damaged pages and the first and
-    last landing times. Pages are audited in the scan task; only one small
-    row per page reaches the aggregation."""
-    audited = pages.select(
-        "batch_id",
-        "landed_at",
-        page_status(F.col("content")).alias("status"),
-        X.record_count(F.col("content")).alias("n_records"),
-    )
-    return audited.groupBy("batch_id").agg(
+    last landing times, each page counted once. Pages are audited in the scan
+    task; only one small row per page reaches the aggregations."""
+    return audited_pages(pages).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.sum("n_records").cast("long").alias("n_records"),
         F.count_if(F.col("status") != "ok").cast("long").alias("n_damaged"),

@@ -25,7 +25,6 @@ at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from datetime import date
 from typing import Any
 
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from litscreen.plans.jobs import update
+from litscreen.plans.jobs import Preprocess, update
 from litscreen.plans.store import TableStore
 from litscreen.schemas import MAIN_COLUMNS, MAIN_SCHEMA, PAGE_SCHEMA
 from litscreen.sources.citations import citations_from_records
@@ -56,6 +55,15 @@ def stream_pages(spark: SparkSession, landing: str, max_files_per_trigger: int |
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _pages(reader, landing, source)
+
+
+def landed_pages(spark: SparkSession, landing: str, source: str = "parquet") -> DataFrame:
+    """All pages landed so far, in the form of :func:`stream_pages`."""
+    return _pages(spark.read, landing, source)
+
+
+def _pages(reader: Any, landing: str, source: str) -> DataFrame:
     if source == "parquet":
         return reader.schema(PAGE_SCHEMA).parquet(landing)
     if source != "xml":
@@ -168,23 +176,35 @@ def parsed_records(spark: SparkSession, out: str) -> DataFrame:
     return EpochLog(spark, out).read("records", PARSED_SCHEMA)
 
 
-def apply_micro_batch(store: TableStore, pages: DataFrame, model: Any,
-                      run_date: Callable[[DataFrame], date] | None = None) -> list[int]:
-    """Apply every batch of one micro-batch that the ledger does not record,
-    in ascending batch order; returns the batch ids applied."""
-    ids = sorted(r[0] for r in pages.select("batch_id").distinct().collect() if r[0] is not None)
-    recorded = {
-        r[0] for r in store.ledger().where(F.col("batch_id").isNotNull() & F.col("n_rows").isNotNull())
-        .select("batch_id").distinct().collect()
-    }
+def apply_micro_batch(store: TableStore, arrived: DataFrame, landed: DataFrame, model: Any,
+                      preprocess: Preprocess | None = None) -> list[int]:
+    """Apply the batches that a micro-batch touches, and any older ones not
+    applied yet, in ascending order; returns the batch ids applied.
+
+    A micro-batch may hold only some of a batch's pages, so each batch is
+    read whole from ``landed``. Pages that land after their batch was applied
+    are applied as a further update of that batch; a page that is fetched
+    again under its old name is not.
+    """
+    touched = {r[0] for r in arrived.select("batch_id").distinct().collect() if r[0] is not None}
+    if not touched:
+        return []
+    recorded = store.ledger().where("n_rows is not null").select("batch_id")
+    older = landed.where(F.col("batch_id") < max(touched)).select("batch_id").distinct()
+    waiting = {r[0] for r in older.join(recorded, "batch_id", "left_anti").collect()}
     applied = []
-    for b in ids:
-        if b in recorded:
-            continue
-        batch_pages = pages.where(F.col("batch_id") == b)
-        when = run_date(batch_pages) if run_date else landed_date(batch_pages)
-        if update(store, batch_pages, model, when, b, permissive=True, latest_only=True) is not None:
-            applied.append(b)
+    for b in sorted(touched | waiting):
+        pages, late = landed.where(F.col("batch_id") == b), store.has_batch(b)
+        if late:
+            known = store.batch_pages(b)
+            if known is None:
+                continue
+            pages = pages.join(known, "file_name", "left_anti")
+            if pages.isEmpty():
+                continue
+        update(store, pages, model, landed_date(pages), b, permissive=True, preprocess=preprocess,
+               latest_only=True, late=late)
+        applied.append(b)
     return applied
 
 
@@ -195,17 +215,14 @@ def landed_date(pages: DataFrame) -> date:
 
 def start_update_stream(spark: SparkSession, store: TableStore, landing: str, model: Any,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, source: str = "parquet") -> StreamingQuery:
+                        available_now: bool = True, source: str = "parquet",
+                        preprocess: Preprocess | None = None) -> StreamingQuery:
     """Keep ``store``'s main table current as batches land. Each update
     publishes a table version, its change set and a ledger row with its
     batch id; batches the ledger records are skipped."""
 
     def handle(df: DataFrame, epoch: int) -> None:
-        df.persist()
-        try:
-            apply_micro_batch(store, df, model)
-        finally:
-            df.unpersist()
+        apply_micro_batch(store, df, landed_pages(spark, landing, source), model, preprocess)
 
     writer = stream_pages(spark, landing, max_files_per_trigger, source).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint
