@@ -136,7 +136,7 @@ class Chain:
         self.weights = np.zeros((len(self.places), 1, k), np.float32)
         words = [w for ws, _ in chains for w in ws]
         if not words:
-            self.weights[0, 0, 0] = 5.0
+            self.weights[self.places.index(0), 0, 0] = 5.0
             return self
         distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
         lists = [self.features(w) for w in distinct]

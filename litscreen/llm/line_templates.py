@@ -73,10 +73,10 @@ def drop_recurring_lines(
     )
     dropped = (
         marks.join(recurring, "template").where("k <> owner")
-        .groupBy("k").agg(F.collect_set("at").alias("gone"))
+        .groupBy(F.col("k").alias("__key")).agg(F.collect_set("at").alias("__gone"))
     )
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i))
-    columns = [F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__gone", i))
+    columns = [F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)
                for c in docs.columns if c != "dropped_lines"]
-    joined = docs.join(dropped.select(F.col("k").alias("__key"), "gone"), F.col(key) == F.col("__key"), "left")
-    return joined.select(*columns, F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("dropped_lines"))
+    joined = docs.join(dropped, F.col(key) == F.col("__key"), "left")
+    return joined.select(*columns, F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).alias("dropped_lines"))
