@@ -64,7 +64,7 @@ def test_every_close_pair_of_fingerprints_is_linked_once(spark):
 
 
 def test_recurring_lines_go_and_the_first_stays(spark):
-    notice = "Posted by {} in the section on travel, read our terms before you copy any of it"
+    notice = "Posted in the section on travel by {}, read our terms before you copy any of it"
     texts = [f"Only text number {'abcdefghij'[i]} has this line\n{notice.format(name)}" for i, name in enumerate(
         ["Ann", "Bob", "Cem", "Dora", "Eve", "Finn", "Gus", "Hal"])]
     texts += ["the same copy\nof one text"] * 9 + [None, "", "\n\n"]
