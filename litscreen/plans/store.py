@@ -33,6 +33,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,7 +140,12 @@ class TableStore:
         paths = [f"{r['location']}/pages" for r in runs]
         if not paths:
             return self.spark.createDataFrame([], "file_name string")
-        pages = self.spark.read.schema("batch_id long, file_name string").parquet(*paths)
+        try:
+            pages = self.spark.read.schema("batch_id long, file_name string").parquet(*paths)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # an adopted version
+                return None
+            raise
         return pages.where(F.col("batch_id") == F.lit(batch_id)).select("file_name").distinct()
 
     def new_attempt(self, version: int) -> str:
