@@ -54,7 +54,7 @@ def _records(spark: SparkSession, root: str, batch_id: int | None) -> DataFrame:
 
 
 def _parsed(spark, root, batch_id, fields) -> DataFrame:
-    return cit_mod.parse_records(_records(spark, root, batch_id), ["pmid", *fields])
+    return cit_mod.parse_records(_records(spark, root, batch_id), ["pmid", *fields], permissive=True)
 
 
 # --- pages and parsing -------------------------------------------------------
@@ -66,7 +66,7 @@ def xml_scan(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH) -> Da
 
 def citation_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every complete record of every landed page as one 19-column citation row."""
-    return cit_mod.citations_from_records(_records(spark, root, None)).select(*CITATION_COLUMNS)
+    return cit_mod.citations_from_records(_records(spark, root, None), permissive=True).select(*CITATION_COLUMNS)
 
 
 def parse_ids(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH) -> DataFrame:

@@ -40,10 +40,14 @@ def record_count(content: Column) -> Column:
 
 
 def open_fragment(content: Column) -> Column:
-    """Text from the last record start tag to the end of the page when that
-    record never closes (a page cut off mid-record); NULL otherwise."""
-    tail = F.regexp_extract(content, r"(?s)^.*(" + START_TAG + r".*)$", 1)
-    return F.when((tail != "") & ~tail.contains(END_TAG), tail)
+    """Text from the first record that never closes to the end of the page;
+    NULL when all records close. A record is open when the page ends or the
+    next record starts before its end tag."""
+    # Every part but a leading one without a record begins with a start tag.
+    parts = F.split(content, "(?=" + START_TAG + ")")
+    is_open = F.transform(parts, lambda p: p.rlike("^" + START_TAG) & ~p.contains(END_TAG))
+    first = F.array_position(is_open, True)
+    return F.when(first > 0, F.array_join(F.slice(parts, first.cast("int"), F.size(parts)), ""))
 
 
 def has_root_start(content: Column) -> Column:
@@ -67,5 +71,10 @@ def last_record(record: Column) -> Column:
     ).otherwise(record)
 
 
+def record_texts(content: Column) -> Column:
+    """Array of the complete records of a page, each with one start tag."""
+    return F.transform(complete_records(content), last_record)
+
+
 def strip_inline_markup(record: Column) -> Column:
     return F.regexp_replace(record, INLINE_TAG_PATTERN, "")

@@ -21,13 +21,14 @@ evaluate the model twice.
 
 from __future__ import annotations
 
+import io
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litscreen.schemas import FEATURES, IRRELEVANT, PREDICTION, RELEVANT
@@ -69,32 +70,38 @@ class PythonOnly:
 
 @dataclass(frozen=True)
 class ModelFile:
-    """A fitted Python model saved at ``path`` (pickle or joblib), loaded on
-    the executors once per Python worker instead of being shipped from the
-    driver. Loading a pickle runs code: give only trusted paths."""
+    """A fitted Python model saved at ``path`` (pickle or joblib), any path
+    that Spark can read. Its bytes are broadcast and unpickled once per Python
+    worker. Loading a pickle runs code: give only trusted paths."""
 
     path: str
     loader: str = "pickle"
 
-    def load(self) -> Any:
-        cached = _LOADED.get((self.path, self.loader))
-        if cached is None:
-            if self.loader == "joblib":
-                import joblib
+    def read(self, spark: SparkSession) -> SavedModel:
+        return SavedModel(bytes(spark.read.format("binaryFile").load(self.path).first()["content"]), self.loader)
 
-                cached = joblib.load(self.path)
-            else:
-                with open(self.path, "rb") as fh:
-                    cached = pickle.load(fh)
-            _LOADED[(self.path, self.loader)] = cached
-        return cached
 
+@dataclass(frozen=True)
+class SavedModel:
+    """The bytes of a saved model, which becomes the model when unpickled."""
+
+    content: bytes
+    loader: str
+
+    def __reduce__(self) -> tuple:
+        return _unpickled, (self.content, self.loader)
+
+
+def _unpickled(content: bytes, loader: str) -> Any:
+    if loader == "joblib":
+        import joblib
 
-_LOADED: dict[tuple[str, str], Any] = {}
+        return joblib.load(io.BytesIO(content))
+    return pickle.loads(content)
 
 
 def save_model(model: Any, path: str) -> ModelFile:
-    """Pickle a Python model to ``path`` (a path every executor can read)."""
+    """Pickle a Python model to ``path`` on this machine or a mounted folder."""
     with open(path, "wb") as fh:
         pickle.dump(model, fh)
     return ModelFile(path)
@@ -105,18 +112,13 @@ class LabelCountError(ValueError):
 
 
 def _python_column(spark, model: Any, features: list[str]) -> Column:
-    if isinstance(model, ModelFile):
-        source = model
-        shared = None
-    else:
-        source = None
-        shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model.read(spark) if isinstance(model, ModelFile) else model)
 
     names = list(features)
 
     @F.pandas_udf("string")
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        clf = source.load() if source is not None else shared.value
+        clf = shared.value
         for frame in batches:
             frame.columns = names
             labels = list(clf.predict(frame))

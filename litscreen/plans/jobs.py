@@ -15,8 +15,9 @@ there, not from the XML), and both outputs read the same labels.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark import StorageLevel
@@ -30,7 +31,7 @@ from litscreen.operators.scoring import keep_label, score
 from litscreen.operators.search import changed_since, search_any, search_terms
 from litscreen.plans.store import TableStore, id_range, resolve_window
 from litscreen.schemas import MAIN_COLUMNS, PAGE_SIZE, PAPER_COLUMNS
-from litscreen.sources.citations import citations_from_records
+from litscreen.sources.citations import citations_from_records, malformed_records
 from litscreen.sources.export import write_citations
 from litscreen.sources.pages import corrupt_records, latest_pages, page_records
 
@@ -42,10 +43,10 @@ PROVENANCE = ["file_name", "added_date", "modified_date", "batch_id", "position"
 def parse_pages(pages: DataFrame, permissive: bool = True, deduplicated: bool = False) -> DataFrame:
     """Citation rows (19 columns plus ``batch_id`` and ``position``) of the
     latest copy of every page (``deduplicated``: the pages already are).
-    Cut-off records fail the read unless ``permissive``."""
+    Cut-off and malformed records fail the read unless ``permissive``."""
     latest = pages if deduplicated else latest_pages(pages)
     recs = page_records(latest, permissive)
-    return citations_from_records(recs, keep_extra=["batch_id", "position"])
+    return citations_from_records(recs, keep_extra=["batch_id", "position"], permissive=permissive)
 
 
 def shape(citations: DataFrame, preprocess: Preprocess | None = None) -> DataFrame:
@@ -63,10 +64,12 @@ def arrival_papers(pages: DataFrame, permissive: bool = True, latest_only: bool
 
 
 def _side_tables(latest: DataFrame, permissive: bool) -> dict[str, DataFrame]:
-    """What a run keeps beside its table: the pages it applied, and cut-off
-    records that it passed over."""
+    """What a run keeps beside its table: the pages it applied, and the cut-off
+    and malformed records that it passed over."""
     pages = {"pages": latest.select("batch_id", "file_name")}
-    return pages | ({"quarantine": corrupt_records(latest)} if permissive else {})
+    if not permissive:
+        return pages
+    return pages | {"quarantine": corrupt_records(latest), "malformed": malformed_records(page_records(latest, True))}
 
 
 def _latest_for_run(pages: DataFrame) -> DataFrame:
@@ -140,12 +143,20 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
 
 def apply_removals(store: TableStore, removal_keys: DataFrame, as_of: date) -> tuple[int, int]:
     """Drop every paper listed in ``removal_keys`` (any reason) and publish
-    the rest as a new version. Returns ``(version, rows_removed)``."""
-    main = store.current()
-    before = main.count()
-    version = store.publish(remove_keys(main, removal_keys), "removal", as_of, None)
-    after = store.ledger().where(F.col("version") == version).select("n_rows").collect()[0][0]
-    return version, before - int(after)
+    the rest as a new version. Only the stored id ranges that hold such papers
+    are read and rewritten. Returns ``(version, rows_removed)``; the count is
+    also kept beside the version, see :meth:`TableStore.report`."""
+    version = store.next_version()
+    attempt = store.new_attempt(version)
+    keys = removal_keys.where(F.col("pmid").isNotNull())
+    touched = [r[0] for r in keys.select(id_range(F.col("pmid"))).distinct().collect()]
+    main = store.current(touched)
+    kept = remove_keys(main, keys)
+    removed = main.count() - kept.count()
+    report = store.spark.createDataFrame([(removed,)], "rows_removed long")
+    store.publish(kept, "removal", as_of, None, side_tables={"report": report}, attempt=attempt,
+                  version=version, replaces=touched)
+    return version, removed
 
 
 def rescore(store: TableStore, model: Any, as_of: date) -> int:
@@ -160,7 +171,7 @@ def rescore(store: TableStore, model: Any, as_of: date) -> int:
 @dataclass
 class Selection:
     """Result of a selection job: the selected rows, the export folder and
-    the counts reported for it."""
+    the counts reported for it, which are also written to ``<folder>.report``."""
 
     rows: DataFrame
     folder: str
@@ -168,16 +179,20 @@ class Selection:
     n_pages: int
 
 
-def _stage_and_export(rows: DataFrame, folder: str, page_size: int) -> tuple[DataFrame, int]:
-    """Write the selected rows once beside the landing folder, export them
-    from there as XML pages, and return the staged rows and their count: the
-    search runs once and the rows returned are exactly the rows exported."""
+def _stage_and_export(rows: DataFrame, folder: str, page_size: int) -> Selection:
+    """Write the selected rows once beside the landing folder and export them
+    from there as XML pages: the search runs once and the rows returned are
+    exactly the rows exported."""
     spark = rows.sparkSession
     staged = f"{folder.rstrip('/')}.rows"
     rows.write.mode("errorifexists").parquet(staged)
     snapshot = spark.read.schema(rows.schema).parquet(staged)
     write_citations(snapshot, folder, page_size)
-    return snapshot, snapshot.count()
+    n = snapshot.count()
+    selection = Selection(snapshot, folder, n, -(-n // page_size))
+    report = spark.createDataFrame([(n, selection.n_pages)], "n_hits long, n_pages long")
+    report.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}.report")
+    return selection
 
 
 def select_all(citations: DataFrame, queries: DataFrame, folder: str,
@@ -185,8 +200,7 @@ def select_all(citations: DataFrame, queries: DataFrame, folder: str,
     """Every citation matching the saved searches, exported as XML pages of
     at most ``page_size`` records into the new landing ``folder``. Fails
     when no usable phrase exists."""
-    hits, n = _stage_and_export(search_any(citations, search_terms(queries)), folder, page_size)
-    return Selection(hits, folder, n, -(-n // page_size))
+    return _stage_and_export(search_any(citations, search_terms(queries)), folder, page_size)
 
 
 def newest_rows(rows: DataFrame, key: str = "pmid") -> DataFrame:
@@ -208,12 +222,13 @@ def select_recent(citations: DataFrame, queries: DataFrame, ledger: DataFrame, a
     start, end, _ = resolve_window(ledger, as_of)
     terms = search_terms(queries)
     selected = search_any(changed_since(citations, start, end), terms)
-    newest, n = _stage_and_export(newest_rows(selected), folder, page_size)
-    return Selection(newest.select("pmid"), folder, n, -(-n // page_size))
+    selection = _stage_and_export(newest_rows(selected), folder, page_size)
+    return replace(selection, rows=selection.rows.select("pmid"))
 
 
 def rebuild(store: TableStore, pages: DataFrame, model: Any,
-            run_dates: dict[int, date] | None = None, permissive: bool = True) -> int:
+            run_dates: dict[int, date] | None = None, permissive: bool = True,
+            preprocess: Preprocess | None = None) -> int:
     """Rebuild the main table from all landed history in one pass.
 
     Applying the first batch as a setup and every later batch in ascending
@@ -225,13 +240,16 @@ def rebuild(store: TableStore, pages: DataFrame, model: Any,
     one join keeps the rows of that batch: no per-batch rewrite of the table.
 
     The result is published once; the ledger gets one row per folded batch,
-    in batch order, all naming that version, so later runs skip them.
+    in batch order, all naming that version, so later runs skip them; the
+    change sets of all batches are kept. A ``preprocess`` step must pass on the
+    ``batch_id`` of its citations.
     """
     version = store.next_version()
     attempt = store.new_attempt(version)
     latest = _latest_for_run(pages)
     try:
-        papers = arrival_papers(latest, permissive, deduplicated=True).select(*PAPER_COLUMNS, "batch_id")
+        step = preprocess or partial(to_papers, keep=["batch_id"])
+        papers = step(parse_pages(latest, permissive, deduplicated=True)).select(*PAPER_COLUMNS, "batch_id")
         scored = _stage_scored(store, attempt, papers, model)
         last = (
             scored.where(F.col("pmid").isNotNull())
@@ -248,7 +266,7 @@ def rebuild(store: TableStore, pages: DataFrame, model: Any,
         table = keep_label(kept).select(*MAIN_COLUMNS)
         folded = [("update", dates.get(b, date.today()), b) for b in batches[1:]]
         return store.publish(table, "setup", dates.get(batches[0], date.today()), batches[0],
-                             changes=relevant(scored.where(F.col("batch_id") == batches[-1])),
+                             changes=keep_label(scored),
                              side_tables=_side_tables(latest, permissive), attempt=attempt,
                              version=version, folded=folded)
     finally:

@@ -6,7 +6,8 @@ Layout under ``root`` (any path Spark can write: HDFS, object store, local)::
     v<version>-<attempt>/papers/_range=<k>  rows written by that run, per id range
     v<version>-<attempt>/manifest           (range, path, n_rows) of every range
                                             folder making up that version
-    v<version>-<attempt>/changes            its change set (relevant arrivals)
+    v<version>-<attempt>/changes            its change set (relevant arrivals),
+                                            with the batch of every row
     v<version>-<attempt>/...                other side tables of the run
 
 A run writes its files into a fresh attempt folder, then appends its ledger
@@ -45,6 +46,7 @@ MANIFEST_SCHEMA = T.StructType(
     [T.StructField("range", T.LongType()), T.StructField("path", T.StringType()),
      T.StructField("n_rows", T.LongType())]
 )
+CHANGES_SCHEMA = T.StructType(MAIN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 _RANGED_SCHEMA = T.StructType(MAIN_SCHEMA.fields + [T.StructField("_range", T.LongType())])
 
 # Paper ids per stored range, and the range that holds rows with a NULL id.
@@ -119,7 +121,18 @@ class TableStore:
         head = self._head()
         if head is None:
             raise NoCurrentTable(f"no published table under {self.root}")
-        return self.spark.read.schema(MAIN_SCHEMA).parquet(f"{head['location']}/changes")
+        return self.changes([head["location"]]).where(F.col("batch_id").eqNullSafe(F.lit(head["batch_id"]))).drop("batch_id")
+
+    def changes(self, locations: list[str]) -> DataFrame:
+        """Change sets of the runs at ``locations``: main-table columns and
+        ``batch_id``."""
+        if not locations:
+            return self.spark.createDataFrame([], CHANGES_SCHEMA)
+        return self.spark.read.schema(CHANGES_SCHEMA).parquet(*[f"{loc}/changes" for loc in locations])
+
+    def report(self) -> DataFrame:
+        """What the newest run, a removal, reported: ``rows_removed``."""
+        return self.spark.read.schema("rows_removed long").parquet(f"{self._head()['location']}/report")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a successful run already applied ``batch_id``."""
@@ -169,7 +182,8 @@ class TableStore:
         version; the row count recorded in the ledger is read from the written
         files' metadata. ``folded`` lists further (kind, as_of, batch_id) runs
         the same table already reflects; their rows take the next versions and
-        are appended in the same write. With ``replaces``, ``table`` holds only
+        are appended in the same write, and ``changes`` must then name the
+        ``batch_id`` of every row. With ``replaces``, ``table`` holds only
         the new rows of those id ranges (and rows to add to the NULL range);
         every other range is carried over from the current version."""
         version = version or self.next_version()
@@ -178,7 +192,10 @@ class TableStore:
             for name, df in side_tables.items():
                 df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
         if changes is not None:
-            changes.select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/changes")
+            batch = F.lit(batch_id) if folded is None else F.col("batch_id")
+            changes.select(*MAIN_COLUMNS, batch.cast("long").alias("batch_id")).write.mode("errorifexists").parquet(
+                f"{attempt}/changes"
+            )
         manifest = self._write_ranges(table, attempt)
         if replaces is not None:
             head = self._head()

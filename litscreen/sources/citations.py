@@ -48,7 +48,8 @@ from litscreen.functions import xml as X
 from litscreen.schemas import CITATION_COLUMNS, PAPER_FIELDS_RAW
 
 # from_xml options: keep surrounding white space so text comes back exactly.
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+# A record that is not well-formed comes back with its text in _malformed.
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
 
 _CODED = "STRUCT<_VALUE: STRING, _UI: STRING>"
 _DATE = "STRUCT<Year: STRING, Month: STRING, Day: STRING>"
@@ -127,6 +128,10 @@ def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def _filled(c: Column) -> Column:
+    return F.nullif(c, F.lit(""))
+
+
 def _join(arr: Column, sep: str = "; ") -> Column:
     return F.coalesce(F.array_join(arr, sep), F.lit(""))
 
@@ -177,9 +182,10 @@ def field_expr(name: str, x: Column) -> Column:
     if name == "authors":
         names = F.transform(
             mc["Article"]["AuthorList"]["Author"],
-            lambda a: F.coalesce(a["CollectiveName"], F.concat_ws(" ", a["ForeName"], a["LastName"])),
+            lambda a: F.coalesce(
+                _filled(a["CollectiveName"]), F.concat_ws(" ", _filled(a["ForeName"]), _filled(a["LastName"]))),
         )
-        return _join(names)
+        return _join(F.filter(names, lambda n: n != ""))
     if name == "affiliations":
         per_author = F.transform(
             mc["Article"]["AuthorList"]["Author"],
@@ -188,7 +194,7 @@ def field_expr(name: str, x: Column) -> Column:
                 F.array().cast("array<string>"),
             ),
         )
-        return _join(F.flatten(per_author))
+        return _join(F.filter(F.flatten(per_author), lambda a: a != ""))
     if name == "publication_types":
         return _join(F.transform(mc["Article"]["PublicationTypeList"]["PublicationType"], _coded))
     if name == "mesh_terms":
@@ -216,10 +222,23 @@ def field_expr(name: str, x: Column) -> Column:
     raise KeyError(name)
 
 
+def _parsed(records: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` and the parsed record as the struct ``_x``.
+
+    The struct comes out of a generator: filters on the fields stay above it,
+    so the optimizer cannot copy from_xml into a pushed filter and parse each
+    record twice."""
+    schema = record_schema(fields) + ", _malformed STRING"
+    parsed = F.from_xml(X.strip_inline_markup(F.col("record")), schema, XML_OPTIONS)
+    return records.select(*keep, F.explode(F.array(parsed)).alias("_x"))
+
+
 def parse_records(
     records: DataFrame,
     fields: Iterable[str] = PARSED_FIELDS,
     keep: Iterable[str] = ("file_name",),
+    permissive: bool = False,
+    malformed: str | None = None,
 ) -> DataFrame:
     """Parse a ``record`` column into citation fields.
 
@@ -227,34 +246,50 @@ def parse_records(
     ones); ``keep`` are input columns carried through in front of them, in
     order. Inline markup (i, b, u, sub, sup, mml:*) is removed before
     parsing so its text stays in titles and abstracts.
+
+    A record that is not well-formed XML, such as one with a bare ``&``, fails
+    the read unless ``permissive``; then it gives no row and is left to
+    :func:`malformed_records`. With ``malformed``, a column named in ``keep``,
+    it gives a row that has its text (without inline markup) in that column.
     """
     fields = list(fields)
     keep = list(keep)
-    schema = record_schema(fields)
-    parsed = F.from_xml(X.strip_inline_markup(F.col("record")), schema, XML_OPTIONS)
     x = F.col("_x")
-    # The parsed struct comes out of a generator: filters on the fields stay
-    # above it, so the optimizer cannot copy from_xml into a pushed filter
-    # and parse each record twice.
-    return records.select(*keep, F.explode(F.array(parsed)).alias("_x")).select(
-        *keep, *[field_expr(f, x).alias(f) for f in fields]
-    )
-
-
-def citations_from_records(records: DataFrame, keep_extra: Iterable[str] = ()) -> DataFrame:
-    """All 19 citation columns in their standard order, plus ``keep_extra``."""
+    if malformed:
+        note = F.coalesce(F.col("_x")["_malformed"], F.col(malformed)).alias(malformed)
+        keep_out = [note if c == malformed else F.col(c) for c in keep]
+        return _parsed(records, fields, keep).select(*keep_out, *[field_expr(f, x).alias(f) for f in fields])
+    sound = x["_malformed"].isNull()
+    if not permissive:
+        start = F.substring(x["_malformed"], 1, 200)
+        msg = F.concat(F.lit("malformed citation record; read it with permissive=True to quarantine it: "), start)
+        sound = F.when(sound, F.lit(True)).otherwise(F.raise_error(msg).cast("boolean"))
+    return _parsed(records, fields, keep).where(sound).select(*keep, *[field_expr(f, x).alias(f) for f in fields])
+
+
+def malformed_records(records: DataFrame) -> DataFrame:
+    """Complete records that are not well-formed XML, as they came:
+    ``batch_id, file_name, position, record``."""
+    keep = ["batch_id", "file_name", "position", "record"]
+    return _parsed(records, ["pmid"], keep).where(F.col("_x")["_malformed"].isNotNull()).select(*keep)
+
+
+def citations_from_records(records: DataFrame, keep_extra: Iterable[str] = (), permissive: bool = False,
+                           malformed: str | None = None) -> DataFrame:
+    """All 19 citation columns in their standard order, plus ``keep_extra``.
+    Malformed records are treated as by :func:`parse_records`."""
     extra = list(keep_extra)
-    parsed = parse_records(records, PARSED_FIELDS, keep=["file_name", *extra])
+    parsed = parse_records(records, PARSED_FIELDS, keep=["file_name", *extra], permissive=permissive, malformed=malformed)
     return parsed.select(*PAPER_FIELDS_RAW, "file_name", "added_date", "modified_date", *extra)
 
 
 def read_citations(spark, path: str, partitions: int | None = None, permissive: bool = False) -> DataFrame:
     """Citation rows (19 columns) of every ``*.xml`` page in a landing folder.
 
-    A cut-off record fails the read unless ``permissive``; see
-    :func:`litscreen.sources.pages.page_records`.
+    A cut-off or malformed record fails the read unless ``permissive``; see
+    :func:`litscreen.sources.pages.page_records` and :func:`parse_records`.
     """
     from litscreen.sources.pages import page_records, read_pages
 
     recs = page_records(read_pages(spark, path, partitions=partitions), permissive)
-    return citations_from_records(recs).select(*CITATION_COLUMNS)
+    return citations_from_records(recs, permissive=permissive).select(*CITATION_COLUMNS)

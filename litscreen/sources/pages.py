@@ -20,6 +20,8 @@ from litscreen.functions import xml as X
 from litscreen.schemas import PAGE_SCHEMA
 
 PAGE_KEY = ["batch_id", "file_name"]
+#: Most page keys to broadcast: some 10 MB.
+BROADCAST_PAGES = 100_000
 
 
 def read_pages(spark: SparkSession, path: str, batch_id: int | None = None,
@@ -64,25 +66,29 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     ``landed_at``; among copies landed at the same instant, the greatest
     content. A retry that fetched a page again thus replaces the old copy.
 
-    Planned as a single hash aggregation on the page key whose partial
-    (map-side) step already keeps one copy per key and task, so refetched
-    copies are dropped before the shuffle.
+    Page text is not moved for pages with one copy. The keys of the others are
+    looked up first, from the key columns alone, and only those pages are
+    grouped. Should they be too many to broadcast, all pages are grouped.
     """
-    best = F.max(F.struct("landed_at", "content")).alias("best")
-    return (
-        pages.groupBy(*PAGE_KEY)
-        .agg(best)
-        .select(
-            "file_name",
-            "batch_id",
-            F.col("best.landed_at").alias("landed_at"),
-            F.col("best.content").alias("content"),
-        )
-    )
+    pages = pages.select("file_name", "batch_id", "landed_at", "content")
+    repeated = pages.groupBy(*PAGE_KEY).count().where("count > 1").select(*[F.col(c).alias(f"_{c}") for c in PAGE_KEY])
+    found = repeated.limit(BROADCAST_PAGES + 1).count()
+    if found == 0:
+        return pages
+    if found > BROADCAST_PAGES:
+        return _newest_copies(pages)
+    same = F.col("batch_id").eqNullSafe(F.col("_batch_id")) & F.col("file_name").eqNullSafe(F.col("_file_name"))
+    single = pages.join(F.broadcast(repeated), same, "left_anti")
+    return single.unionAll(_newest_copies(pages.join(F.broadcast(repeated), same, "left_semi")))
+
+
+def _newest_copies(pages: DataFrame) -> DataFrame:
+    newest = pages.groupBy(*PAGE_KEY).agg(F.max(F.struct("landed_at", "content")).alias("best"))
+    return newest.select("file_name", "batch_id", "best.landed_at", "best.content")
 
 
 def _records_array(content: Column, permissive: bool, file_name: Column) -> Column:
-    recs = F.transform(X.complete_records(content), X.last_record)
+    recs = X.record_texts(content)
     if permissive:
         return recs
     msg = F.concat(F.lit("cut-off citation record in page "), F.coalesce(file_name, F.lit("?")),
@@ -107,9 +113,9 @@ def page_records(pages: DataFrame, permissive: bool = False) -> DataFrame:
 
 
 def corrupt_records(pages: DataFrame) -> DataFrame:
-    """The cut-off record of each damaged page: ``batch_id, file_name,
-    fragment``, the fragment running from the unclosed start tag to the end
-    of the page exactly."""
+    """One row per page with a record that never closes: ``batch_id,
+    file_name, fragment``, the fragment running from the first such record's
+    start tag to the end of the page exactly."""
     frag = X.open_fragment(F.col("content"))
     return pages.select("batch_id", "file_name", frag.alias("fragment")).where(
         F.col("fragment").isNotNull()

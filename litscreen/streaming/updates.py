@@ -7,14 +7,13 @@ Two streams are offered:
 * :func:`start_update_stream` keeps the main table current: the pages of each
   landed batch are one update, applied in ascending batch order.
 
-Both use ``foreachBatch`` with Spark's checkpoint for source progress and a
-commit row for their output, so a micro-batch replayed after a failure or a
-restart changes nothing:
+Spark's checkpoint keeps the source progress of both, and a micro-batch
+replayed after a failure or a restart changes nothing:
 
 * the update stream commits through the store's run ledger: a batch the ledger
   records is skipped, and an update interrupted before its ledger row is
   applied again in full (its half-written folder is never referenced);
-* the parse stream commits through :class:`EpochLog`, one row per micro-batch.
+* the parse stream writes to Spark's own exactly-once file sink.
 
 The landing folder holds either the XML pages themselves, one folder per
 batch, or Parquet files of page rows (``file_name, batch_id, landed_at,
@@ -24,7 +23,6 @@ at a time.
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from typing import Any
 
@@ -33,13 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from litscreen.functions.xml import open_fragment, record_texts
 from litscreen.plans.jobs import Preprocess, update
 from litscreen.plans.store import TableStore
-from litscreen.schemas import MAIN_COLUMNS, MAIN_SCHEMA, PAGE_SCHEMA
+from litscreen.schemas import PAGE_SCHEMA, PAPER_FIELDS_RAW
 from litscreen.sources.citations import citations_from_records
-from litscreen.sources.pages import PAGE_KEY, corrupt_records, page_records, utc_date
-
-LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("location", T.StringType())])
+from litscreen.sources.pages import PAGE_KEY, utc_date
 
 
 def stream_pages(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
@@ -84,96 +81,65 @@ def _pages(reader: Any, landing: str, source: str) -> DataFrame:
     )
 
 
-class EpochLog:
-    """Output committed per micro-batch: tables written to a fresh folder,
-    then one log row naming it. Readers see committed folders only."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
-
-    def committed(self, epoch: int) -> bool:
-        return bool(self.log().where(F.col("epoch") == epoch).limit(1).collect())
-
-    def locations(self) -> list[str]:
-        return [r[0] for r in self.log().select("location").distinct().collect()]
-
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = [f"{loc}/{name}" for loc in self.locations()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(self, epoch: int, tables: dict[str, DataFrame]) -> None:
-        loc = f"{self.root}/e{epoch}-{uuid.uuid4().hex[:12]}"
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{loc}/{name}")
-        row = self.spark.createDataFrame([(epoch, loc)], LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-
-
 PARSED_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in [
-        "pmid", "pmc", "title", "medline_ta", "pubdate", "authors", "affiliations",
-        "publication_types", "mesh_terms", "keywords", "chemical_list", "abstract", "country",
-        "other_id", "doi", "nlm_unique_id", "file_name"]]
+    + [T.StructField(c, T.StringType()) for c in [*PAPER_FIELDS_RAW, "file_name"]]
     + [T.StructField("added_date", T.DateType()), T.StructField("modified_date", T.DateType())]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType())])
-
-
-def earliest_pages(pages: DataFrame) -> DataFrame:
-    """One row per (batch_id, file_name): the earliest-landed copy."""
-    first = F.min(F.struct("landed_at", "content")).alias("first")
-    return pages.groupBy(*PAGE_KEY).agg(first).select(
-        "file_name", "batch_id", F.col("first.landed_at").alias("landed_at"),
-        F.col("first.content").alias("content"),
-    )
-
-
-def parse_micro_batch(log: EpochLog, pages: DataFrame, epoch: int) -> None:
-    """Parse the pages of one micro-batch that no earlier micro-batch saw
-    and commit their records, their page keys and their cut-off records."""
-    if log.committed(epoch):
-        return
-    seen = log.read("pages", SEEN_SCHEMA)
-    new = earliest_pages(pages).join(seen, PAGE_KEY, "left_anti").persist()
-    try:
-        recs = page_records(new, permissive=True)
-        parsed = citations_from_records(recs, keep_extra=["batch_id"])
-        log.commit(epoch, {
-            "records": parsed.select(*PARSED_SCHEMA.fieldNames()),
-            "pages": new.select(*SEEN_SCHEMA.fieldNames()),
-            "quarantine": corrupt_records(new),
-        })
-    finally:
-        new.unpersist()
-
-
-def start_parse_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+_COPY_FIELDS = [T.StructField("landed_at", T.TimestampType()), T.StructField("copy", T.StringType()),
+                T.StructField("position", T.IntegerType()), T.StructField("damaged", T.StringType())]
+_STREAMED_SCHEMA = T.StructType(PARSED_SCHEMA.fields + _COPY_FIELDS)
+
+
+def _streamed_records(pages: DataFrame) -> DataFrame:
+    """Citation rows of every copy of every page, with the copy they came from
+    and their position in it. ``damaged`` holds the text of a malformed record.
+    Each copy has one more row, without a position: its page was seen, and
+    ``damaged`` there holds the cut-off record, if any."""
+    copy = F.concat(F.hex(F.xxhash64("content")), F.uuid())
+    copies = pages.select("*", copy.alias("copy"))
+    page = F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("record"),
+                    open_fragment(F.col("content")).alias("damaged"))
+    records = F.transform(record_texts(F.col("content")), lambda r, i: F.struct(
+        i.alias("position"), r.alias("record"), F.lit(None).cast("string").alias("damaged")))
+    rows = copies.select("batch_id", "file_name", "landed_at", "copy", F.inline(F.concat(F.array(page), records)))
+    parsed = citations_from_records(rows, ["batch_id", "landed_at", "copy", "position", "damaged"], malformed="damaged")
+    return parsed.select(*_STREAMED_SCHEMA.fieldNames())
+
+
+def start_parse_stream(spark: SparkSession, landing: str, out: str,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True, source: str = "parquet") -> StreamingQuery:
     """Append the parsed records of every newly landed page under ``out``.
-    Read the result with :func:`parsed_records`."""
-    log = EpochLog(spark, out)
-    writer = stream_pages(spark, landing, max_files_per_trigger, source).writeStream.foreachBatch(
-        lambda df, epoch: parse_micro_batch(log, df, epoch)
-    ).option("checkpointLocation", checkpoint)
+    Read the result with :func:`parsed_records` and :func:`damaged_records`.
+
+    Spark's file sink commits each micro-batch once. The stream's progress is
+    kept inside ``out``, so output and progress cannot be mixed up: a new
+    ``out`` starts from the first page, an old one goes on where it stopped."""
+    rows = _streamed_records(stream_pages(spark, landing, max_files_per_trigger, source))
+    writer = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}/_progress")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _counted_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Rows of the earliest-landed copy of every page. Only page keys are
+    grouped; one copy name per page then selects the rows."""
+    rows = spark.read.schema(_STREAMED_SCHEMA).parquet(out)
+    first = rows.where("position is null").groupBy(*PAGE_KEY).agg(F.min(F.struct("landed_at", "copy")).alias("first"))
+    return rows.join(first.select("first.copy"), "copy", "left_semi")
+
+
 def parsed_records(spark: SparkSession, out: str) -> DataFrame:
-    return EpochLog(spark, out).read("records", PARSED_SCHEMA)
+    """Citation rows with their ``batch_id``. A page that was fetched again
+    counts once, as its earliest copy."""
+    return _counted_rows(spark, out).where("position is not null and damaged is null").select(*PARSED_SCHEMA.fieldNames())
+
+
+def damaged_records(spark: SparkSession, out: str) -> DataFrame:
+    """Text of the cut-off and malformed records that the stream passed over:
+    ``batch_id, file_name, position, damaged``; a cut-off one has no position."""
+    return _counted_rows(spark, out).where("damaged is not null").select(*PAGE_KEY, "position", "damaged")
 
 
 def apply_micro_batch(store: TableStore, arrived: DataFrame, landed: DataFrame, model: Any,
@@ -235,23 +201,5 @@ def change_feed(store: TableStore) -> DataFrame:
     """The change sets of every committed batch run, tagged with the batch:
     16 paper columns, ``prediction`` and ``batch_id``. Read through the
     ledger, so each update's rows appear once even after restarts."""
-    spark = store.spark
-    runs = (
-        store.ledger()
-        .where(F.col("batch_id").isNotNull() & F.col("n_rows").isNotNull() & F.col("location").isNotNull())
-        .select("batch_id", "location")
-        .collect()
-    )
-    schema = T.StructType(MAIN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    parts = [
-        spark.read.schema(MAIN_SCHEMA).parquet(f"{r['location']}/changes")
-        .withColumn("batch_id", F.lit(r["batch_id"]).cast("long"))
-        for r in runs
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*MAIN_COLUMNS, "batch_id")
-
+    runs = store.ledger().where("batch_id is not null and n_rows is not null and location is not null")
+    return store.changes([r[0] for r in runs.select("location").distinct().collect()]).where("batch_id is not null")

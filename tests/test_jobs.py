@@ -92,6 +92,7 @@ def test_removals_report_rows_removed(spark, scratch, sf_mid):
     n0 = st.current().count()
     v, removed = jobs.apply_removals(st, catalog.table(spark, sf_mid, "removal_keys"), DAY)
     assert removed == n0 - st.current().count() and removed > 0
+    assert st.report().first()["rows_removed"] == removed
     assert st.ledger().where(F.col("version") == v).collect()[0]["kind"] == "removal"
     assert last_run(st.ledger()).collect()[0]["batch_id"] is not None
 

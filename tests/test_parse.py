@@ -87,7 +87,7 @@ def write(folder, name, text):
 
 def parse_folder(spark, folder, permissive=False):
     recs = P.page_records(P.read_pages(spark, folder), permissive)
-    return {r["pmid"]: r.asDict() for r in C.citations_from_records(recs).collect()}
+    return {r["pmid"]: r.asDict() for r in C.citations_from_records(recs, permissive=permissive).collect()}
 
 
 def test_golden_fields(spark, scratch):
@@ -122,6 +122,36 @@ def test_cut_off_page_fails_by_default_and_is_quarantined_when_permissive(spark,
     assert status == "truncated"
 
 
+@pytest.mark.parametrize("text", ["salt & pepper", "p < 0.05", "<b", "</Article>"])
+def test_malformed_record_fails_by_default_and_keeps_its_text_when_permissive(spark, scratch, text):
+    write(scratch, "page0.xml", GOLDEN.replace("Sparse", text))
+    with pytest.raises(Exception, match="malformed citation record"):
+        parse_folder(spark, scratch)
+    assert parse_folder(spark, scratch, permissive=True) == {"101": EXPECTED_1}
+    pages = P.read_pages(spark, scratch)
+    bad = C.malformed_records(P.page_records(pages)).collect()
+    assert [(r["position"], text in r["record"]) for r in bad] == [(1, True)]
+    assert P.corrupt_records(pages).count() == 0
+
+
+def test_record_left_open_before_a_complete_one_is_reported(spark, scratch):
+    cut = GOLDEN.replace("</PubmedArticle>", "", 1)
+    write(scratch, "page0.xml", cut)
+    with pytest.raises(Exception, match="cut-off"):
+        parse_folder(spark, scratch)
+    assert set(parse_folder(spark, scratch, permissive=True)) == {"102"}
+    pages = P.read_pages(spark, scratch)
+    assert [r["fragment"] for r in P.corrupt_records(pages).collect()] == [cut[cut.index("<PubmedArticle>"):]]
+    assert [(r["status"], r["n_records"]) for r in P.page_audit(pages).collect()] == [("truncated", 1)]
+
+
+def test_lists_of_people_have_no_empty_entries(spark, scratch):
+    doc = GOLDEN.replace("<Affiliation>Lab A</Affiliation>", "<Affiliation></Affiliation>")
+    write(scratch, "page0.xml", doc.replace("<ForeName>Ari</ForeName>", "<ForeName></ForeName>"))
+    got = parse_folder(spark, scratch)["101"]
+    assert (got["affiliations"], got["authors"]) == ("Lab B", "Núñez; Gut Group")
+
+
 def test_empty_and_error_pages_give_no_rows(spark, scratch):
     write(scratch, "a.xml", " \n ")
     write(scratch, "z.xml", "")
@@ -166,13 +196,19 @@ def test_empty_batch_gives_typed_empty_result(spark):
     assert "pmid" in out.columns and "added_date" in out.columns
 
 
-def test_latest_copy_of_refetched_page_wins(spark):
+def test_latest_copy_of_refetched_page_wins(spark, monkeypatch):
     t0, t1 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 1, 2)
     rows = [("p.xml", 1, t0, "old"), ("p.xml", 1, t1, "new"), ("p.xml", 2, t0, "other batch"),
             ("q.xml", 1, t1, "a"), ("q.xml", 1, t1, "b")]
     df = spark.createDataFrame(rows, "file_name string, batch_id long, landed_at timestamp, content string")
     got = {(r["batch_id"], r["file_name"]): r["content"] for r in P.latest_pages(df).collect()}
     assert got == {(1, "p.xml"): "new", (2, "p.xml"): "other batch", (1, "q.xml"): "b"}
+    # Text of pages with one copy is not shuffled, unless too many have several.
+    plan = P.latest_pages(df.where("batch_id = 2"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    monkeypatch.setattr(P, "BROADCAST_PAGES", 1)
+    assert {(r["batch_id"], r["file_name"]): r["content"] for r in P.latest_pages(df).collect()} == got
+    monkeypatch.undo()
     again = P.latest_pages(P.latest_pages(df))
     assert sorted(again.collect()) == sorted(P.latest_pages(df).collect())
 

@@ -5,11 +5,14 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from litscreen.operators import merge
+from litscreen.operators.prepare import to_papers
 from litscreen.operators.scoring import SubstringRule, score
 from litscreen.plans import jobs
 from litscreen.plans.store import TableStore
-from litscreen.schemas import MAIN_COLUMNS, PAPER_COLUMNS
+from litscreen.schemas import MAIN_COLUMNS, PAGE_SCHEMA, PAPER_COLUMNS
 from litscreen.sources.pages import read_pages
 from litscreen.streaming import updates
 
@@ -62,12 +65,49 @@ def test_update_stream_over_xml_batches_with_restart(spark, scratch):
 
 
 def test_parse_stream_over_xml_pages(spark, scratch):
-    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     page(f"{landing}/7", "a.xml", [record(1, "x"), record(2, "y")])
     page(f"{landing}/8", "b.xml", [record(3, "z")])
-    updates.start_parse_stream(spark, landing, out, ckpt, source="xml").awaitTermination()
+    updates.start_parse_stream(spark, landing, out, source="xml").awaitTermination()
     got = sorted((r["batch_id"], r["pmid"], r["file_name"]) for r in updates.parsed_records(spark, out).collect())
     assert got == [(7, "1", "a.xml"), (7, "2", "a.xml"), (8, "3", "b.xml")]
     page(f"{landing}/8", "c.xml", [record(4, "w")])
-    updates.start_parse_stream(spark, landing, out, ckpt, source="xml").awaitTermination()
+    updates.start_parse_stream(spark, landing, out, source="xml").awaitTermination()
     assert updates.parsed_records(spark, out).count() == 4
+
+
+def test_parse_stream_keeps_damaged_records_and_the_earliest_copy(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    bad, cut = record(2, "salt & pepper"), record(3, "z")[:60]
+    rows = [
+        ("a.xml", 1, late, f"<PubmedArticleSet>{record(9, 'later copy')}</PubmedArticleSet>"),
+        ("a.xml", 1, early, f"<PubmedArticleSet>{record(1, 'x')}{bad}{cut}"),
+        ("b.xml", 1, late, f"<PubmedArticleSet>{record(8, 'later copy')}</PubmedArticleSet>"),
+        ("b.xml", 1, early, ""),
+        ("c.xml", None, None, f"<PubmedArticleSet>{record(4, 'y')}</PubmedArticleSet>"),
+    ]
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    pages.unionAll(pages).write.parquet(landing)
+    for _ in range(2):
+        updates.start_parse_stream(spark, landing, out, max_files_per_trigger=1).awaitTermination()
+        assert sorted(r["pmid"] for r in updates.parsed_records(spark, out).collect()) == ["1", "4"]
+    damaged = {r["position"]: r["damaged"] for r in updates.damaged_records(spark, out).collect()}
+    assert damaged == {1: bad, None: cut}
+
+
+def test_change_feed_after_a_rebuild_has_the_changes_of_every_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    page(f"{landing}/1", "a.xml", [record(1, "a cohort"), record(2, "cohort")])
+    page(f"{landing}/2", "b.xml", [record(1, "none")])
+    page(f"{landing}/3", "c.xml", [record(2, "cohort again"), record(3, "cohort")])
+    st = TableStore(spark, os.path.join(scratch, "store"))
+
+    def shaped(citations):
+        return to_papers(citations, keep=["batch_id"]).withColumn("title", F.upper("title"))
+
+    jobs.rebuild(st, updates.landed_pages(spark, landing, source="xml"), RULE, preprocess=shaped)
+    feed = sorted((r["batch_id"], r["pmid"], r["title"]) for r in updates.change_feed(st).collect())
+    assert feed == [(1, 1, "PAPER 1"), (1, 2, "PAPER 2"), (3, 2, "PAPER 2"), (3, 3, "PAPER 3")]
+    assert sorted(r["pmid"] for r in st.current_changes().collect()) == [2, 3]
+    assert sorted(r["abstract"] for r in st.current().collect()) == ["cohort", "cohort again"]
