@@ -5,8 +5,9 @@ leading words, then the rest in four parts. Words with digits count as
 variable. A line belongs to four templates, each leaving one part open, so
 lines that differ in one region, such as a name or a title, share a template;
 short lines have the one template without an open part. A template that
-occurs in enough different texts is boilerplate. Copies of one text count
-once, so a document is not stripped merely because it was copied.
+occurs in enough different texts is boilerplate. Copies and near copies of one
+text count once and are treated alike, so a document is not stripped merely
+because it was copied, and its copies remain copies.
 
 Only built-in column functions are used, and only hashes cross the shuffle
 that counts templates.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from litscreen.llm.components import connected
 from litscreen.llm.stage import staged
 
 #: Levels of the tree below the word count.
@@ -25,6 +27,10 @@ PARTS = 4
 LONG_LINE = 12
 #: Different texts from which a template is boilerplate.
 MIN_TEXTS = 6
+#: Jaccard similarity of near copies, by the smallest hashes of their shingles.
+COPIED = 0.65
+SHINGLE = 3
+SKETCH = 128
 
 
 def _templates(line: Column) -> Column:
@@ -50,6 +56,29 @@ def _templates(line: Column) -> Column:
     return F.flatten(F.transform(F.array(words), hashed))
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the word shingles of a text."""
+    def smallest(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(1)))
+        return F.slice(F.sort_array(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))), 1, SKETCH)
+
+    return F.transform(F.array(F.split(text, r"\s+")), smallest)[0]
+
+
+def _near_copies(docs: DataFrame, text: str, shared: DataFrame) -> DataFrame:
+    """``(node, root)`` for texts that are near copies of others. Each text is
+    compared to the first ones that have its lines."""
+    pairs = staged(shared.where(F.col("whole") != F.col("owner")).select("whole", "owner").distinct(), "pairs")
+    compared = staged(pairs.select(F.explode(F.array("whole", "owner")).alias("whole")).distinct(), "compared")
+    sketches = staged(
+        docs.select(F.xxhash64(text).alias("whole"), F.col(text).alias("t")).join(compared, "whole", "left_semi")
+        .select("whole", _sketch(F.col("t")).alias("sketch")).groupBy("whole").agg(F.first("sketch").alias("a")), "sketches")
+    both = pairs.join(sketches, "whole").join(sketches.select(F.col("whole").alias("owner"), F.col("a").alias("b")), "owner")
+    union = F.slice(F.sort_array(F.array_union("a", "b")), 1, SKETCH)
+    alike = F.size(F.array_intersect(F.array_intersect("a", "b"), union)) >= COPIED * F.size(union)
+    return connected(both.where(alike).select(F.least("whole", "owner").alias("a"), F.greatest("whole", "owner").alias("b")))
+
+
 def drop_recurring_lines(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
@@ -57,26 +86,36 @@ def drop_recurring_lines(
     columns as they were, and ``dropped_lines`` (int) added or replaced.
 
     The text with the smallest key among those that share a template keeps
-    its line, so no passage is lost to the corpus. Lines are separated by
-    newlines and the order of the kept ones stays. Null texts stay null and
-    empty ones empty; a text that loses all lines becomes empty. Rows with a
-    null key keep all their lines. Repeated keys must carry the same text.
+    its line, and so do its copies and near copies, so no passage is lost to
+    the corpus. Lines are separated by newlines and the order of the kept ones
+    stays. Null texts stay null and empty ones empty; a text that loses all
+    lines becomes empty. Keys only decide which text comes first: they may be
+    null, which comes last, or repeated.
     """
-    lines = docs.where(F.col(key).isNotNull()).select(
+    lines = docs.select(
         F.col(key).alias("k"), F.xxhash64(text).alias("whole"), F.posexplode(F.split(text, "\n")).alias("at", "line"),
     )
-    marks = staged(lines.select("k", "whole", "at", F.explode(_templates(F.col("line"))).alias("template")), "templates")
+    marks = staged(lines.select("k", "whole", "at", _templates(F.col("line")).alias("templates")), "templates")
+    marks = marks.withColumn("template", F.explode("templates")).drop("templates")
     texts = marks.groupBy("template", "whole").agg(F.min("k").alias("k"))
-    recurring = (
-        texts.groupBy("template").agg(F.count("*").alias("n"), F.min("k").alias("owner"))
-        .where(F.col("n") >= min_texts).select("template", "owner")
+    owners = (
+        texts.groupBy("template")
+        .agg(F.count("*").alias("n"), F.coalesce(F.min_by("whole", "k"), F.min("whole")).alias("owner"))
+        .where("n > 1").drop("n")
     )
-    dropped = (
-        marks.join(recurring, "template").where("k <> owner")
-        .groupBy(F.col("k").alias("__key")).agg(F.collect_set("at").alias("__gone"))
+    shared = staged(marks.drop("k").join(owners, "template"), "shared")
+    copies = _near_copies(docs, text, shared).select(F.col("node").alias("whole"), "root")
+    grouped = shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group"))
+    recurring = (
+        grouped.groupBy("template", "group").agg(F.max(F.col("whole") == F.col("owner")).alias("first"))
+        .groupBy("template").agg(F.count("*").alias("n"), F.max(F.when(F.col("first"), F.col("group"))).alias("home"))
+        .where(F.col("n") >= min_texts)
     )
+    dropped = staged(
+        grouped.join(recurring, "template").where(F.col("group") != F.col("home"))
+        .groupBy(F.col("whole").alias("__text")).agg(F.collect_set("at").alias("__gone")), "dropped")
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__gone", i))
     columns = [F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)
                for c in docs.columns if c != "dropped_lines"]
-    joined = docs.join(dropped, F.col(key) == F.col("__key"), "left")
+    joined = docs.join(dropped, F.xxhash64(text) == F.col("__text"), "left")
     return joined.select(*columns, F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).alias("dropped_lines"))

@@ -78,6 +78,25 @@ def test_recurring_lines_go_and_the_first_stays(spark):
     assert line_templates.drop_recurring_lines(source.limit(0)).count() == 0
 
 
+def made_up_words(draw, n):
+    return " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+
+
+def without_recurring_lines(spark, texts):
+    rows = line_templates.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    return [r["text"] for r in rows]
+
+
+def test_copies_and_near_copies_keep_the_same_lines(spark):
+    draw = random.Random(12)
+    passage = made_up_words(draw, 40)
+    body = [made_up_words(draw, 50) for _ in range(6)]
+    near = ["\n".join([*body[:i % 6], body[i % 6] + f" edit{'abcdefgh'[i]}", *body[i % 6 + 1:], passage]) for i in range(8)]
+    others = [f"{made_up_words(draw, 60)}\n{passage}" for _ in range(7)]
+    texts = [near[0], near[0], *near, *others]
+    assert without_recurring_lines(spark, texts) == [near[0], near[0], *near, *(t.split("\n")[0] for t in others)]
+
+
 def test_pieces_cover_every_token_once(spark):
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [None, "", "Short. " * 3, "A sentence of some words. " * 400, "word " * 3000, "x" * 5000]
