@@ -2,12 +2,14 @@
 
 Lines are parsed by a tree of fixed depth: the number of words, then the
 leading words, then the rest in four parts. Words with digits count as
-variable. A line belongs to four templates, each leaving one part open, so
+variable. A line belongs to several templates, each leaving one part open, so
 lines that differ in one region, such as a name or a title, share a template;
-short lines have the one template without an open part. A template that
-occurs in enough different texts is boilerplate. Copies and near copies of one
-text count once and are treated alike, so a document is not stripped merely
-because it was copied, and its copies remain copies.
+short lines have the one template without an open part.
+
+A template that occurs in enough different texts is boilerplate. Passages too
+long to be repeated by chance need two texts, other lines more. Copies and
+near copies of one text count once and are treated alike, so a document is not
+stripped merely because it was copied, and its copies remain copies.
 
 Only built-in column functions are used, and only hashes cross the shuffle
 that counts templates.
@@ -27,11 +29,19 @@ PARTS = 4
 LONG_LINE = 12
 #: Different texts from which a template is boilerplate.
 MIN_TEXTS = 6
+#: Two texts are enough for a long line repeated word for word, and from this
+#: many words on for one with an open part, if it fixes so many different
+#: words without digits. Rows of figures and rulers do not.
+PASSAGE_WORDS = 50
+TELLING_WORDS = 8
 #: Jaccard similarity of near copies, by the smallest hashes of their shingles.
 COPIED = 0.65
 SHINGLE = 3
 SKETCH = 128
 
+#: How often a template must recur, kept in the last two bits of its hash.
+_USUAL, _PASSAGE = range(2)
+
 
 def _templates(line: Column) -> Column:
     """Hashes of the templates of a line, or none for a blank one."""
@@ -40,16 +50,28 @@ def _templates(line: Column) -> Column:
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, r"[^ ]*[0-9][^ ]*", "#")).otherwise(spaced)
     words = F.split(masked, " ")
 
+    def marked(template: Column, kind: Column) -> Column:
+        return F.shiftleft(template, 2).bitwiseOR(kind.cast("bigint"))
+
     def hashed(w: Column) -> Column:
         size = F.size(w)
-        head = F.xxhash64(size, F.slice(w, 1, LEADING_WORDS))
         step = F.ceil((size - LEADING_WORDS) / F.lit(PARTS)).cast("int")
-        part = [F.xxhash64(F.slice(w, LEADING_WORDS + 1 + step * i, step)) for i in range(PARTS)]
-        open_part = [F.xxhash64(F.lit(i), head, *(p for j, p in enumerate(part) if j != i)) for i in range(PARTS)]
+        parts = [F.xxhash64(F.slice(w, 1, LEADING_WORDS))]
+        parts += [F.xxhash64(F.slice(w, LEADING_WORDS + 1 + step * i, step)) for i in range(PARTS)]
+        telling = F.size(F.array_remove(F.array_distinct(w), "#"))
+
+        def long_line(b: Column) -> Column:
+            part, told = [b["parts"][i] for i in range(PARTS + 1)], b["telling"]
+            passage = F.when((size >= PASSAGE_WORDS) & (told - step >= TELLING_WORDS), _PASSAGE).otherwise(_USUAL)
+            closed = marked(F.xxhash64(F.lit(-1), size, *part), F.when(told >= TELLING_WORDS, _PASSAGE).otherwise(_USUAL))
+            return F.array(closed, *(
+                marked(F.xxhash64(F.lit(i), size, *(p for j, p in enumerate(part) if j != i)), passage) for i in range(1, PARTS + 1)))
+
+        closed = F.array(marked(F.xxhash64(F.lit(-1), w), F.lit(_USUAL)))
         return (
             F.when((size == 1) & (w[0] == ""), F.array().cast("array<bigint>"))
-            .when(size < LONG_LINE, F.array(F.xxhash64(F.lit(-1), w)))
-            .otherwise(F.array(*open_part))
+            .when(size < LONG_LINE, closed)
+            .otherwise(F.transform(F.array(F.struct(F.array(*parts).alias("parts"), telling.alias("telling"))), long_line)[0])
         )
 
     # One element: the words are worked out once and then used many times.
@@ -106,10 +128,14 @@ def drop_recurring_lines(
     shared = staged(marks.drop("k").join(owners, "template"), "shared")
     copies = _near_copies(docs, text, shared).select(F.col("node").alias("whole"), "root")
     grouped = shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group"))
+    kind = F.col("template").bitwiseAND(F.lit(3))
+    needed = (
+        F.when(kind == _PASSAGE, min(2, min_texts)).otherwise(min_texts)
+    )
     recurring = (
         grouped.groupBy("template", "group").agg(F.max(F.col("whole") == F.col("owner")).alias("first"))
         .groupBy("template").agg(F.count("*").alias("n"), F.max(F.when(F.col("first"), F.col("group"))).alias("home"))
-        .where(F.col("n") >= min_texts)
+        .where(F.col("n") >= needed)
     )
     dropped = staged(
         grouped.join(recurring, "template").where(F.col("group") != F.col("home"))

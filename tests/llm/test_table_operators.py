@@ -87,6 +87,16 @@ def without_recurring_lines(spark, texts):
     return [r["text"] for r in rows]
 
 
+def test_a_long_passage_in_two_texts_recurs(spark):
+    draw = random.Random(11)
+    for words in (14, 51):
+        passage, first, second = made_up_words(draw, words), made_up_words(draw, 60), made_up_words(draw, 70)
+        assert without_recurring_lines(spark, [f"{first}\n{passage}", f"{passage}\n{second}"]) == [f"{first}\n{passage}", second]
+    figures = " ".join("1234567890" * 2)
+    texts = [f"{first}\n{figures}", f"{second}\n{figures}"]
+    assert without_recurring_lines(spark, texts) == texts
+
+
 def test_copies_and_near_copies_keep_the_same_lines(spark):
     draw = random.Random(12)
     passage = made_up_words(draw, 40)
