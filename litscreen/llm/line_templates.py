@@ -2,12 +2,13 @@
 
 Lines are parsed by a tree of fixed depth: the number of words, then the
 leading words, then the rest in four parts. Words with digits count as
-variable. A line belongs to several templates, each leaving one part open, so
-lines that differ in one region, such as a name or a title, share a template;
-short lines have the one template without an open part.
+variable. A line belongs to several templates, each leaving the leading words
+or one part open, so lines that differ in one region, such as a name or a
+title, share a template. In short lines a single word is left open.
 
 A template that occurs in enough different texts is boilerplate. Passages too
-long to be repeated by chance need two texts, other lines more. Copies and
+long to be repeated by chance need two texts, other lines more, and short ones
+with an open word most, as that word may be all they have to say. Copies and
 near copies of one text count once and are treated alike, so a document is not
 stripped merely because it was copied, and its copies remain copies.
 
@@ -25,10 +26,14 @@ from litscreen.llm.stage import staged
 #: Levels of the tree below the word count.
 LEADING_WORDS = 3
 PARTS = 4
-#: Lines with fewer words than this have no open part.
+#: Lines with fewer words than this have at most one open word, and none if
+#: they have fewer than ``OPEN_LINE``: what is left would say too little.
 LONG_LINE = 12
-#: Different texts from which a template is boilerplate.
+OPEN_LINE = 4
+#: Different texts from which a template is boilerplate, and from which one of
+#: a short line with an open word is.
 MIN_TEXTS = 6
+OPEN_WORD_TEXTS = 24
 #: Two texts are enough for a long line repeated word for word, and from this
 #: many words on for one with an open part, if it fixes so many different
 #: words without digits. Rows of figures and rulers do not.
@@ -40,7 +45,7 @@ SHINGLE = 3
 SKETCH = 128
 
 #: How often a template must recur, kept in the last two bits of its hash.
-_USUAL, _PASSAGE = range(2)
+_USUAL, _PASSAGE, _OPEN_WORD = range(3)
 
 
 def _templates(line: Column) -> Column:
@@ -65,12 +70,15 @@ def _templates(line: Column) -> Column:
             passage = F.when((size >= PASSAGE_WORDS) & (told - step >= TELLING_WORDS), _PASSAGE).otherwise(_USUAL)
             closed = marked(F.xxhash64(F.lit(-1), size, *part), F.when(told >= TELLING_WORDS, _PASSAGE).otherwise(_USUAL))
             return F.array(closed, *(
-                marked(F.xxhash64(F.lit(i), size, *(p for j, p in enumerate(part) if j != i)), passage) for i in range(1, PARTS + 1)))
+                marked(F.xxhash64(F.lit(i), size, *(p for j, p in enumerate(part) if j != i)), passage) for i in range(PARTS + 1)))
 
         closed = F.array(marked(F.xxhash64(F.lit(-1), w), F.lit(_USUAL)))
+        open_word = F.transform(F.sequence(F.lit(1), size), lambda i: marked(
+            F.xxhash64(i, size, F.slice(w, F.lit(1), i - 1), F.slice(w, i + 1, size)), F.lit(_OPEN_WORD)))
         return (
             F.when((size == 1) & (w[0] == ""), F.array().cast("array<bigint>"))
-            .when(size < LONG_LINE, closed)
+            .when(size < OPEN_LINE, closed)
+            .when(size < LONG_LINE, F.concat(closed, open_word))
             .otherwise(F.transform(F.array(F.struct(F.array(*parts).alias("parts"), telling.alias("telling"))), long_line)[0])
         )
 
@@ -90,7 +98,8 @@ def _sketch(text: Column) -> Column:
 def _near_copies(docs: DataFrame, text: str, shared: DataFrame) -> DataFrame:
     """``(node, root)`` for texts that are near copies of others. Each text is
     compared to the first ones that have its lines."""
-    pairs = staged(shared.where(F.col("whole") != F.col("owner")).select("whole", "owner").distinct(), "pairs")
+    telling = F.col("template").bitwiseAND(F.lit(3)) != _OPEN_WORD
+    pairs = staged(shared.where((F.col("whole") != F.col("owner")) & telling).select("whole", "owner").distinct(), "pairs")
     compared = staged(pairs.select(F.explode(F.array("whole", "owner")).alias("whole")).distinct(), "compared")
     sketches = staged(
         docs.select(F.xxhash64(text).alias("whole"), F.col(text).alias("t")).join(compared, "whole", "left_semi")
@@ -130,7 +139,7 @@ def drop_recurring_lines(
     grouped = shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group"))
     kind = F.col("template").bitwiseAND(F.lit(3))
     needed = (
-        F.when(kind == _PASSAGE, min(2, min_texts)).otherwise(min_texts)
+        F.when(kind == _PASSAGE, min(2, min_texts)).when(kind == _OPEN_WORD, max(OPEN_WORD_TEXTS, min_texts)).otherwise(min_texts)
     )
     recurring = (
         grouped.groupBy("template", "group").agg(F.max(F.col("whole") == F.col("owner")).alias("first"))

@@ -63,8 +63,11 @@ def test_every_close_pair_of_fingerprints_is_linked_once(spark):
     assert sorted(got) == [(i, j) for i in range(len(values)) for j in range(i + 1, len(values)) if (values[i] ^ values[j]).bit_count() <= 3]
 
 
-def test_recurring_lines_go_and_the_first_stays(spark):
-    notice = "Posted in the section on travel by {}, read our terms before you copy any of it"
+@pytest.mark.parametrize("notice", [
+    "Posted in the section on travel by {}, read our terms before you copy any of it",
+    "Posted by {} in the section on travel, read our terms before you copy any of it",
+])
+def test_recurring_lines_go_and_the_first_stays(spark, notice):
     texts = [f"Only text number {'abcdefghij'[i]} has this line\n{notice.format(name)}" for i, name in enumerate(
         ["Ann", "Bob", "Cem", "Dora", "Eve", "Finn", "Gus", "Hal"])]
     texts += ["the same copy\nof one text"] * 9 + [None, "", "\n\n"]
@@ -107,6 +110,13 @@ def test_copies_and_near_copies_keep_the_same_lines(spark):
     assert without_recurring_lines(spark, texts) == [near[0], near[0], *near, *(t.split("\n")[0] for t in others)]
 
 
+def test_a_short_line_with_another_name_in_many_texts_recurs(spark):
+    draw = random.Random(13)
+    bodies = [made_up_words(draw, 30) for _ in range(40)]
+    texts = [f"{b}\nPosted by {made_up_words(draw, 1)} in travel" for b in bodies]
+    assert without_recurring_lines(spark, texts) == [texts[0], *bodies[1:]]
+
+
 def test_pieces_cover_every_token_once(spark):
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [None, "", "Short. " * 3, "A sentence of some words. " * 400, "word " * 3000, "x" * 5000]
