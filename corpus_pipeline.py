@@ -27,9 +27,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of each group of near-duplicates, the document with the smallest id.
+    Ids may be null, which comes last, or repeated."""
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, key="__row", shingle=3, max_bits=3)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept, "__row", "left_semi").drop("__row")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
