@@ -135,6 +135,21 @@ def test_licence_notices_are_found_anywhere_in_a_line():
     assert find("") == [] and find("the license was lost under the table") == []
 
 
+def test_licences_are_told_from_their_other_versions_and_relatives():
+    find = licences.scanner(licences.TEMPLATES, licences.THRESHOLD).find
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under CC0 1.0.": "CC0-1.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY 3.0.": "CC-BY-3.0",
+    }
+    for notice, name in notices.items():
+        assert [(f[0], f[1]) for f in find(f"Some words. {notice} More words.")] == [(name, 1.0)]
+
+
 def test_language_model_on_two_small_languages():
     model = language.LanguageModel(["left", "right"]).fit(
         {("left", "abba"): 5, ("left", "baba"): 5, ("right", "xyxy"): 5, ("right", "yxxy"): 5}
