@@ -66,7 +66,7 @@ def _place(batches: Iterator[pa.RecordBatch], distance: float) -> Iterator[pa.Re
                     data = turned[i].tobytes()
                     for cell in product(*(range(a, b + 1) for a, b in zip(low[i].tolist(), high[i].tolist()))):
                         code = dims * BLOCKS + number
-                        for c in cell:
+                        for c in (*cell, 0)[:2]:  # a block may have one coordinate
                             code = code * 1024 + c + 512
                         out.append((mine[i][0], mine[i][2], code, cell == tuple(own[i].tolist()), data))
         if out:

@@ -151,6 +151,15 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
         assert got[i]["component_id"] == roots[i] and got[i]["kept"] == (roots[i] == i)
 
 
+def test_links_of_short_vectors_equal_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    rows = [(100 * dims + i, rng.standard_normal(dims).tolist(), 0) for dims in range(2, 7) for i in range(60)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
+    near = {a: sum(a != b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.98 for b in unit) for a in unit}
+    assert {r["vec_id"]: r["n_links"] for r in got} == near
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
