@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from litscreen.llm import (
-    bpe, language, licences, line_templates, packing, personal_data, simhash, toxicity, vectors,
+    bpe, language, licences, line_templates, packing, personal_data, simhash, text_score, toxicity, vectors,
 )
 
 #: Score from which a document counts as toxic.
@@ -119,3 +119,11 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = train_toxicity(docs, _table(spark, root, "labels"))
     scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity.toxicity(model, "text").alias("r"))
     return scored.select("doc_id", "held_out", "r.score", (F.col("r.score") >= TOXIC_SCORE).cast("int").alias("predicted"), "r.spans")
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document. Six sevenths of them may teach the
+    model; the rest (``held_out``) shows how well it expects new texts."""
+    learns = fold("doc_id", 7) != 2
+    scored = text_score.score(_table(spark, root, "documents"), learns)
+    return scored.select("doc_id", (~learns).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
