@@ -46,7 +46,7 @@ class Growing:
     def of(cls, numbers: np.ndarray) -> "Growing":
         numbers = numbers.astype(_U)
         n, top = len(numbers), int(numbers[-1]) if len(numbers) else 0
-        bits = max((top // max(n, 1)).bit_length() - 1, 0)
+        bits = min(max((top // max(n, 1)).bit_length() - 1, 0), 56)  # with a shift of up to 7, they fit into 8 bytes
         packed = []
         for i in range(0, n if bits else 0, 1 << 16):
             part = (numbers[i : i + (1 << 16), None] >> np.arange(bits, dtype=_U)) & _U(1)

@@ -104,9 +104,10 @@ def test_factor_and_rotation_of_a_singular_matrix():
 
 
 @pytest.mark.parametrize("top", [1, 5, 3000, 2**40, 2**64 - 1])
-def test_growing_numbers_are_read_back_anywhere(top):
-    numbers = np.sort(np.random.default_rng(top % 97).integers(0, top, 3000, dtype=np.uint64, endpoint=True))
-    at = np.random.default_rng(1).permutation(3000)
+@pytest.mark.parametrize("many", [1, 4, 3000])
+def test_growing_numbers_are_read_back_anywhere(top, many):
+    numbers = np.sort(np.random.default_rng(top % 97).integers(0, top, many, dtype=np.uint64, endpoint=True))
+    at = np.random.default_rng(1).permutation(many)
     assert (Growing.of(numbers)[at] == numbers[at]).all()
 
 
