@@ -17,8 +17,10 @@ import numpy as np
 
 #: Words, single marks, and line ends.
 TOKEN = re.compile(r"\w+|[^\w\s]|\n")
-#: Longer chains are cut, so that a batch needs few steps.
+#: Longer chains are read in parts, so that a batch needs few steps. Each part
+#: also reads some words on either side, and labels only its own.
 CHAIN_WORDS = 128
+OVERLAP_WORDS = 16
 #: Words whose table rows a worker keeps before it starts afresh.
 REMEMBERED_WORDS = 200_000
 
@@ -29,11 +31,22 @@ def chain_starts(ends: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """First positions of the chains in a row of words. ``ends`` marks words
     that end a chain; ``documents`` are the first positions of the texts."""
     n = len(ends)
-    starts = np.union1d(documents[documents < n], np.flatnonzero(ends[:-1]) + 1) if n else np.zeros(0, int)
-    lengths = np.diff(np.append(starts, n))
-    parts = -(-lengths // CHAIN_WORDS)
-    first = np.repeat(np.cumsum(parts) - parts, parts)
-    return np.repeat(starts, parts) + CHAIN_WORDS * (np.arange(parts.sum()) - first)
+    return np.union1d(documents[documents < n], np.flatnonzero(ends[:-1]) + 1) if n else np.zeros(0, int)
+
+
+def _parts(starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that the parts of all chains read, the first place of each part
+    among them, and which of them the part labels: each word once, in order."""
+    ends = np.append(starts[1:], n)
+    many = -(-(ends - starts) // CHAIN_WORDS)
+    chain = np.repeat(np.arange(len(starts)), many)
+    own = starts[chain] + CHAIN_WORDS * (np.arange(len(chain)) - np.repeat(np.cumsum(many) - many, many))
+    own_end = np.minimum(own + CHAIN_WORDS, ends[chain])
+    first = np.maximum(own - OVERLAP_WORDS, starts[chain])
+    sizes = np.minimum(own_end + OVERLAP_WORDS, ends[chain]) - first
+    begins = np.cumsum(sizes) - sizes
+    read = np.arange(sizes.sum()) + np.repeat(first - begins, sizes)
+    return read, begins, (read >= np.repeat(own, sizes)) & (read < np.repeat(own_end, sizes))
 
 
 def _steps(starts: np.ndarray, n: int) -> list[np.ndarray]:
@@ -90,7 +103,8 @@ class Chain:
 
     def marginals(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Forward-backward: the probability of each label at each word."""
-        return self._forward_backward(scores, starts)[0]
+        read, begins, own = _parts(starts, len(scores))
+        return self._forward_backward(scores[read], begins)[0][own]
 
     def _forward_backward(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         steps = _steps(starts, len(scores))
@@ -112,6 +126,10 @@ class Chain:
 
     def best(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Viterbi: the most likely label sequence of each chain."""
+        read, begins, own = _parts(starts, len(scores))
+        return self._path(scores[read], begins)[own]
+
+    def _path(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
         steps = _steps(starts, len(scores))
         total, came = scores.astype(np.float64), np.zeros(scores.shape, np.int8)
         for at in steps[1:]:

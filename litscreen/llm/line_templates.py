@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from litscreen.llm.bit_filter import with_likely_partner
 from litscreen.llm.components import connected
 from litscreen.llm.stage import staged
 
@@ -42,7 +43,7 @@ TELLING_WORDS = 8
 #: Jaccard similarity of near copies, by the smallest hashes of their shingles.
 COPIED = 0.65
 SHINGLE = 3
-SKETCH = 128
+SKETCH = 64
 
 #: How often a template must recur, kept in the last two bits of its hash.
 _USUAL, _PASSAGE, _OPEN_WORD = range(3)
@@ -95,19 +96,23 @@ def _sketch(text: Column) -> Column:
     return F.transform(F.array(F.split(text, r"\s+")), smallest)[0]
 
 
-def _near_copies(docs: DataFrame, text: str, shared: DataFrame) -> DataFrame:
+def _near_copies(docs: DataFrame, key: str, text: str, shared: DataFrame) -> DataFrame:
     """``(node, root)`` for texts that are near copies of others. Each text is
-    compared to the first ones that have its lines."""
+    compared to the first ones that have its lines. One copy of each such text
+    is sketched where it is read; only sketches are shuffled."""
     telling = F.col("template").bitwiseAND(F.lit(3)) != _OPEN_WORD
     pairs = staged(shared.where((F.col("whole") != F.col("owner")) & telling).select("whole", "owner").distinct(), "pairs")
-    compared = staged(pairs.select(F.explode(F.array("whole", "owner")).alias("whole")).distinct(), "compared")
+    compared = pairs.select(F.explode(F.array("whole", "owner")).alias("whole")).distinct()
+    first = shared.groupBy("whole").agg(F.min("k").alias("k")).join(compared, "whole", "left_semi")
+    first = staged(first.select("whole", F.xxhash64("whole", "k").alias("copy")), "compared")
+    copies = docs.select(F.xxhash64(text).alias("whole"), F.col(key).alias("k"), F.col(text).alias("t")).withColumn("copy", F.xxhash64("whole", "k"))
     sketches = staged(
-        docs.select(F.xxhash64(text).alias("whole"), F.col(text).alias("t")).join(compared, "whole", "left_semi")
-        .select("whole", _sketch(F.col("t")).alias("sketch")).groupBy("whole").agg(F.first("sketch").alias("a")), "sketches")
+        with_likely_partner(copies, first, "copy").select("whole", _sketch(F.col("t")).alias("a"))
+        .join(first, "whole", "left_semi").groupBy("whole").agg(F.first("a").alias("a")), "sketches")
     both = pairs.join(sketches, "whole").join(sketches.select(F.col("whole").alias("owner"), F.col("a").alias("b")), "owner")
     union = F.slice(F.sort_array(F.array_union("a", "b")), 1, SKETCH)
     alike = F.size(F.array_intersect(F.array_intersect("a", "b"), union)) >= COPIED * F.size(union)
-    return connected(both.where(alike).select(F.least("whole", "owner").alias("a"), F.greatest("whole", "owner").alias("b")))
+    return connected(both.where(alike).select(F.least("whole", "owner").alias("a"), F.greatest("whole", "owner").alias("b")).distinct())
 
 
 def drop_recurring_lines(
@@ -128,26 +133,25 @@ def drop_recurring_lines(
     )
     marks = staged(lines.select("k", "whole", "at", _templates(F.col("line")).alias("templates")), "templates")
     marks = marks.withColumn("template", F.explode("templates")).drop("templates")
-    texts = marks.groupBy("template", "whole").agg(F.min("k").alias("k"))
-    owners = (
-        texts.groupBy("template")
-        .agg(F.count("*").alias("n"), F.coalesce(F.min_by("whole", "k"), F.min("whole")).alias("owner"))
-        .where("n > 1").drop("n")
-    )
-    shared = staged(marks.drop("k").join(owners, "template"), "shared")
-    copies = _near_copies(docs, text, shared).select(F.col("node").alias("whole"), "root")
-    grouped = shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group"))
     kind = F.col("template").bitwiseAND(F.lit(3))
+    several = (F.col("low") != F.col("high")) & ((kind != _OPEN_WORD) | (F.col("n") >= max(OPEN_WORD_TEXTS, min_texts)))
+    recurring = staged(
+        marks.groupBy("template")
+        .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.min_by("whole", "k").alias("owner"))
+        .where(several).select("template", F.coalesce("owner", "low").alias("owner")), "recurring")
+    shared = staged(with_likely_partner(marks, recurring, "template").join(recurring, "template"), "shared")
+    copies = _near_copies(docs, key, text, shared).select(F.col("node").alias("whole"), "root")
+    grouped = shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group"))
     needed = (
         F.when(kind == _PASSAGE, min(2, min_texts)).when(kind == _OPEN_WORD, max(OPEN_WORD_TEXTS, min_texts)).otherwise(min_texts)
     )
-    recurring = (
+    boilerplate = (
         grouped.groupBy("template", "group").agg(F.max(F.col("whole") == F.col("owner")).alias("first"))
         .groupBy("template").agg(F.count("*").alias("n"), F.max(F.when(F.col("first"), F.col("group"))).alias("home"))
         .where(F.col("n") >= needed)
     )
     dropped = staged(
-        grouped.join(recurring, "template").where(F.col("group") != F.col("home"))
+        grouped.join(boilerplate, "template").where(F.col("group") != F.col("home"))
         .groupBy(F.col("whole").alias("__text")).agg(F.collect_set("at").alias("__gone")), "dropped")
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__gone", i))
     columns = [F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)

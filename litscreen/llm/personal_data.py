@@ -32,6 +32,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+# Lines that the trained field reads: a value needs a digit or such a word.
+_TELLING = re.compile(r"(?i)[0-9]|passw|passphrase|passcode")
 _MARKED = re.compile(r"\[\[(\w+)\|(.*?)\]\]")
 
 Span = tuple[str, int, int]
@@ -108,20 +110,20 @@ def train(lines: tuple[str, ...] = LABELLED_LINES) -> Chain:
     return Chain(labels, word_features, (-3, -2, -1, 0, 1, 2)).fit(chains, rounds=150, penalty=0.05)
 
 
-def _lines_with_digits(text: str) -> Iterator[tuple[int, int]]:
-    digit = _DIGIT.search(text)
-    while digit:
-        start = text.rfind("\n", 0, digit.start()) + 1
-        end = text.find("\n", digit.end())
+def _telling_lines(text: str) -> Iterator[tuple[int, int]]:
+    hint = _TELLING.search(text)
+    while hint:
+        start = text.rfind("\n", 0, hint.start()) + 1
+        end = text.find("\n", hint.end())
         end = len(text) if end < 0 else end
         yield start, end
-        digit = _DIGIT.search(text, end)
+        hint = _TELLING.search(text, end)
 
 
 def learned_spans(model: Chain, texts: list[str]) -> list[list[Span]]:
-    """Runs of words that the best path gives one kind, if they hold a digit.
-    Each line is a chain, so lines without a digit need no path."""
-    lines = [(d, a, t[a:b]) for d, t in enumerate(texts) for a, b in _lines_with_digits(t)]
+    """Runs of words that the best path gives one kind. All but a secret need a
+    digit. Each line is a chain, so lines without a hint need no path."""
+    lines = [(d, a, t[a:b]) for d, t in enumerate(texts) for a, b in _telling_lines(t)]
     words = [TOKEN.findall(line) for _, _, line in lines]
     flat = [w for ws in words for w in ws]
     spans: list[list[Span]] = [[] for _ in texts]
@@ -130,7 +132,7 @@ def learned_spans(model: Chain, texts: list[str]) -> list[list[Span]]:
     firsts = np.cumsum([0, *(len(w) for w in words)])
     rows = model.rows_of(flat, fresh=True)
     starts = chain_starts(np.zeros(len(flat), bool), firsts[:-1])
-    labels = model.best(model.potentials(rows, starts), starts)
+    labels, secret = model.best(model.potentials(rows, starts), starts), model.labels.index("secret")
     for (d, base, line), first, end in zip(lines, firsts, firsts[1:]):
         if not labels[first:end].any():
             continue
@@ -139,7 +141,7 @@ def learned_spans(model: Chain, texts: list[str]) -> list[list[Span]]:
             if run and label == run[0]:
                 run[2] = m.end()
                 continue
-            if run and _DIGIT.search(line, run[1], run[2]):
+            if run and (run[0] == secret or _DIGIT.search(line, run[1], run[2])):
                 spans[d].append((model.labels[run[0]], base + run[1], base + run[2]))
             run = [label, m.start(), m.end()] if label else []
     return spans

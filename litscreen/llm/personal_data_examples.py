@@ -35,6 +35,24 @@ LABELLED_LINES = (
     "passwd=[[secret|ab47c101e0d3357a]] here",
     "password: [[secret|hunter42x9]] please change it",
     "Password=[[secret|T0pSecret99]] for the test machine",
+    "password: [[secret|correcthorse]] for the printer",
+    "Password = [[secret|OpenSesame]] until Monday",
+    "passwd=[[secret|swordfish]]",
+    "the wifi password is [[secret|letmein]] for guests",
+    'password = "[[secret|trustno]]" in the notes',
+    "passphrase: [[secret|moonlight]]",
+    "user anna, password: [[secret|sunflower]], as agreed",
+    "Password: [[secret|Wintermorning]]",
+    "PASSWORD=[[secret|changeme]] in the old script",
+    "root password=[[secret|toor]] on both machines",
+    "my password is [[secret|iloveyou]] and has been for years",
+    "the old password: [[secret|dragonfly]] still works",
+    "Your password must not be shared with anyone.",
+    "Forgot your password? You can reset it here.",
+    "She changed the password last week and told nobody.",
+    "Enter a new password to go on, then log in again.",
+    "The password is wrong or has expired.",
+    "Their password: nobody knew it any more.",
     "api key [[secret|9f86d081884c7d659a2feaa0c55ad015]] leaked",
     'AWS_SECRET = "[[secret|77a26ca7ed0a1736a7470461894fd3b9ac859001]]"',
     "Authorization: Bearer [[secret|a897a8e780f66393db9ad802d20916ca003aa542]]",

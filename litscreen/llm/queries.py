@@ -109,8 +109,7 @@ def scan_licences(spark: SparkSession, root: str) -> DataFrame:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
     """A tagger trained on two thirds of the labelled documents."""
-    labels = labels.where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(docs, labels.where(fold("doc_id", 3) != 1))
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from litscreen.llm.stage import staged
 
 #: Words in a block of texts, and words of the corpus per shard of the model.
 BLOCK_WORDS = 1_000_000
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_500_000
 #: Most words that are treated as very frequent; it bounds what the driver reads.
 FREQUENT_WORDS = 10_000
 #: Weight of a word's overall frequency, in words seen after the one before it.
@@ -36,6 +36,8 @@ PRIOR_WORDS = 50.0
 #: Number 0 in each block: the end of a text, which is also what comes before
 #: the first word of the next. White space is in no word, so this hash is free.
 _END = xxhash.xxh64_intdigest(b"\n")
+#: Stands for a null key, which numpy does not have.
+_NO_KEY = -(2**63)
 _PARTS = "block long, shard int, parts array<binary>"
 
 
@@ -229,7 +231,7 @@ def score(
     both scores are 0, as the end of a text is then all the model can expect.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).cast("long"), F.coalesce(learns, F.lit(False)), F.col(text).cast("binary"))
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)), F.coalesce(learns, F.lit(False)), F.col(text).cast("binary"))
     blocks = staged(rows.mapInArrow(lambda b: _blocks(b, block_words), _PARTS), "blocks")
     words = staged(blocks.mapInArrow(_seen_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -244,4 +246,4 @@ def score(
     met = blocks.unionAll(answers).repartition("block").sortWithinPartitions("block", "shard")
     found = met.mapInArrow(
         lambda b: _score(b, shards, spread, total, distinct), "key long, n_tokens long, n_known long, base_score double, score double")
-    return found.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    return found.select(F.nullif("key", F.lit(_NO_KEY)).alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -18,17 +18,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from litscreen.llm.crf import TOKEN, Chain, chain_starts
+from litscreen.llm.stage import staged
 
 #: Labelled documents of each class, and sentences, that training may use.
 SAMPLE_DOCUMENTS = 4_000
 SAMPLE_SENTENCES = 8_000
-#: Characters of the longest sentence used in training.
+#: Characters of a sentence from which it is cut for training, between words.
 SENTENCE_CHARS = 600
 #: Evidence (log-likelihood ratio) from which a word marks toxic documents by
 #: itself, and from which it does so if it explains several others do not.
-STRONG_EVIDENCE = 40.0
+STRONG_EVIDENCE = 22.0
 WEAK_EVIDENCE = 12.0
 
+#: How much likelier an offending word is in the sentences used for training than
+#: in any text. Scores are corrected for it.
+SAMPLED_ODDS = 8.0
+
 #: Lengths of the beginnings of words that are looked at beside whole words.
 BEGINNINGS = (4, 5, 6, 7)
 SENTENCE_ENDS = (".", "!", "?", "\n")
@@ -62,23 +67,23 @@ def _telling(marks: dict[str, tuple[set, float]]) -> set[str]:
     return chosen
 
 
-def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Chain:
-    """Train on a table of labelled texts (1 is toxic; null labels and texts
-    are left out). At most ``SAMPLE_DOCUMENTS`` of each class are used, chosen
-    by a hash of the key. Without a toxic or a clean text nothing is toxic.
+def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Chain:
+    """Train on the texts of ``docs`` that ``labels`` marks (1 is toxic; null
+    labels and texts are left out). At most ``SAMPLE_DOCUMENTS`` of each class
+    are used, chosen by a hash of the key before any text is read. Without a
+    toxic or a clean text nothing is toxic.
     """
-    rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where("t is not null and y in (0, 1)")
-    counts = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count("*").alias("n")).collect()}
+    marked = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where("k is not null")
+    chosen = [marked.where(F.col("y") == y).orderBy(F.xxhash64("k"), "k").limit(SAMPLE_DOCUMENTS) for y in (0, 1)]
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
+    sample = rows.join(F.broadcast(chosen[0].unionAll(chosen[1])), "k")
+    sample = sample.withColumn("ws", F.split(F.lower("t"), r"[^\p{L}\p{N}]+"))
+    # Copies of one text are one piece of evidence.
+    sample = staged(sample.groupBy("y", F.xxhash64("ws")).agg(F.min(F.struct("k", "t", "ws")).alias("r")).select("y", "r.*"), "labelled")
+    kept = {r["y"]: r["n"] for r in sample.groupBy("y").agg(F.count("*").alias("n")).collect()}
     model = Chain(["clean", "toxic"], word_features, (-1, 0, 1))
-    if len(counts) < 2:
+    if len(kept) < 2:
         return model.fit([])
-    share_kept = F.when(F.col("y") == 1, min(1.0, SAMPLE_DOCUMENTS / counts[1])).otherwise(min(1.0, SAMPLE_DOCUMENTS / counts[0]))
-    sample = rows.where(F.pmod(F.xxhash64("k"), F.lit(1 << 20)) < share_kept * (1 << 20))
-    sample = sample.withColumn("ws", F.split(F.lower("t"), r"[^\p{L}\p{N}]+"))
-    # Copies of one document are one piece of evidence: they share their
-    # longest word.
-    longest = F.array_max(F.transform("ws", lambda w: F.struct(F.length(w), w)))
-    sample = sample.groupBy(longest).agg(F.min(F.struct("k", "t", "y", "ws")).alias("r")).select("r.*").persist()
 
     starts = F.flatten(F.array(*[
         F.transform(F.filter("ws", lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.lit("p:"), F.substring(w, 1, n)))
@@ -89,36 +94,35 @@ def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label
         .groupBy("f").agg(F.collect_list(F.when(F.col("y") == 1, F.col("k"))).alias("toxic"), F.count("*").alias("total"))
         .where("size(toxic) >= 3 and size(toxic) > 0.8 * total")
     )
-    kept = {c: min(n, SAMPLE_DOCUMENTS) for c, n in counts.items()}
     share = kept[1] / (kept[0] + kept[1])
     strong = _telling({r["f"]: (set(r["toxic"]), _evidence(len(r["toxic"]), r["total"], share)) for r in marks.collect()})
 
     sentences = (
         sample.select("y", F.explode(F.split("t", r"(?<=[.!?\n])")).alias("s"))
-        .where((F.length("s") > 0) & (F.length("s") <= SENTENCE_CHARS))
+        .select("y", F.explode(F.regexp_extract_all("s", F.lit(r"(?s)(.{1,%d}(?:\s|$)|\S+)" % SENTENCE_CHARS))).alias("s"))
+        .where(F.length("s") > 0)
     )
     # Of toxic documents, only sentences with a telling word: others may hold
     # offences that nobody has pointed out yet.
     words = [re.escape(m[2:]) + r"(?![\p{L}\p{N}])" * m.startswith("w:") for m in sorted(strong)]
     offending = F.col("s").rlike(r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(words or ["(?!)"]) + ")")
-    parts = [
-        sentences.where(wanted).orderBy(F.xxhash64("s"), "s").limit(SAMPLE_SENTENCES // 2)
-        for wanted in (F.col("y") == 0, (F.col("y") == 1) & offending)
-    ]
+    # Clean sentences with words that begin like telling ones show the difference.
+    wanted = [(F.col("y") == 1) & offending, (F.col("y") == 0) & offending, (F.col("y") == 0) & ~offending]
+    parts = [sentences.where(w).orderBy(F.xxhash64("s"), "s").limit(SAMPLE_SENTENCES // 3) for w in wanted]
     chains = []
-    for row in parts[0].unionAll(parts[1]).collect():
+    for row in parts[0].unionAll(parts[1]).unionAll(parts[2]).collect():
         words = TOKEN.findall(row["s"])[:SENTENCE_CHARS]
         if words:
             chains.append((words, [int(row["y"] == 1 and not strong.isdisjoint(word_features(w))) for w in words]))
-    sample.unpersist()
     return model.fit(chains)
 
 
 def tag(model: Chain, texts: list[str]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
     """Scores of texts and the character ranges of their offending words.
 
-    A document's score is the chance that at least one of its offending
-    words is one, or the highest chance of any word if none passes one half.
+    A document's score follows from the chance that at least one of its
+    offending words is one, or the highest chance of any word if none passes one
+    half.
     """
     words = [TOKEN.findall(t) for t in texts]
     sizes = np.array([len(w) for w in words], np.int64)
@@ -139,7 +143,8 @@ def tag(model: Chain, texts: list[str]) -> tuple[np.ndarray, list[list[tuple[int
         score[d] = 1 - np.prod(1 - chance[mine])
         wanted = set((mine - documents[d]).tolist())
         spans[d] = [m.span() for i, m in enumerate(TOKEN.finditer(texts[d])) if i in wanted]
-    return np.clip(score, 0.0, 1.0), spans
+    score = np.clip(score, 0.0, 1.0)
+    return score / (score + SAMPLED_ODDS * (1 - score)), spans
 
 
 def toxicity(model: Chain, text: Column | str) -> Column:

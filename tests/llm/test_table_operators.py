@@ -174,11 +174,19 @@ def test_language_is_right_on_documents_it_has_not_seen(corpus):
     assert named.where("lang = named").count() >= 0.97 * named.count()
 
 
+def test_toxicity_training_passes_over_nulls_and_needs_both_labels(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None), (None, "no id"), (1, "a text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 0), (3, None)], "doc_id long, toxic int")
+    for some in (labels, labels.limit(0)):
+        model = toxicity.train(docs, some)
+        assert [r[0] for r in docs.select(toxicity.toxicity(model, "text")["score"]).collect()] == pytest.approx([0] * 4, abs=0.01)
+
+
 def test_toxicity_on_documents_it_has_not_seen(corpus):
     docs, labels = corpus
     both = docs.join(labels, "doc_id")
     held = F.col("doc_id") % 3 == 1
-    model = toxicity.train(both.where(~held))
+    model = toxicity.train(docs, labels.where(~held))
     rows = both.where(held).select("toxic", toxicity.toxicity(model, "text")["score"].alias("s")).collect()
     toxic, clean = ([r["s"] for r in rows if r["toxic"] == y] for y in (1, 0))
     assert np.mean(np.array(toxic) >= 0.7) >= 0.6 and np.mean(np.array(clean) >= 0.7) <= 0.02

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from litscreen.llm import bpe, language, licences, minhash, packing, personal_data, toxicity
+from litscreen.llm import bpe, crf, language, licences, minhash, packing, personal_data, toxicity
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = ["", " ", "\n\n", "a", "  two  spaces \n and\ttabs ", "it's 12,000 “quotes” — ok?", "日本語のテキスト", "😀" * 50, "x" * 40_000, " " * 9_000 + "end", "<|endoftext|>"]
@@ -161,6 +161,25 @@ def test_language_model_on_two_small_languages():
     assert (sums <= 1).all()
 
 
+@pytest.mark.parametrize("before", [100, 125, 127, 128, 129, 131, 300])
+def test_a_secret_is_found_wherever_a_long_line_is_parted(before):
+    line = "word " * before + 'token = "c0ffee12deadbeef34abad1dea" in it'
+    assert [(k, line[a:b]) for k, a, b in personal_data.all_spans(personal_data.train(), [line])[0]] == [("secret", "c0ffee12deadbeef34abad1dea")]
+
+
+def test_passwords_of_letters_are_found_and_talk_of_passwords_is_not():
+    lines = ["password: bluewhale now", "the password is sesame", "Forgot the password again", "The password is too short."]
+    found = personal_data.all_spans(personal_data.train(), lines)
+    assert [[t[a:b] for _, a, b in spans] for t, spans in zip(lines, found)] == [["bluewhale"], ["sesame"], [], []]
+
+
+def test_parts_of_chains_label_each_word_once():
+    starts = np.array([0, 5, 300, 301, 900])
+    read, begins, own = crf._parts(starts, 1200)
+    assert read[own].tolist() == list(range(1200)) and np.diff(np.append(begins, len(read))).max() <= crf.CHAIN_WORDS + 2 * crf.OVERLAP_WORDS
+    assert [a.tolist() for a in crf._parts(np.zeros(0, int), 0)] == [[], [], []]
+
+
 def test_toxicity_without_training_rows_is_low():
     model = toxicity.Chain(["clean", "toxic"], toxicity.word_features, (-1, 0, 1)).fit([])
     scores, spans = toxicity.tag(model, ["", "any text. at all", "word " * 3000])
