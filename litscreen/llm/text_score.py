@@ -26,8 +26,8 @@ from litscreen.llm.elias_fano import PairTrie, probability
 from litscreen.llm.stage import staged
 
 #: Words in a block of texts, and words of the corpus per shard of the model.
-BLOCK_WORDS = 1_000_000
-SHARD_WORDS = 1_500_000
+BLOCK_WORDS = 400_000
+SHARD_WORDS = 1_000_000
 #: Most words that are treated as very frequent; it bounds what the driver reads.
 FREQUENT_WORDS = 10_000
 #: Weight of a word's overall frequency, in words seen after the one before it.
