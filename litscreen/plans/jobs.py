@@ -29,7 +29,7 @@ from litscreen.operators.merge import keep_latest_version, relevant, remove_keys
 from litscreen.operators.prepare import to_papers
 from litscreen.operators.scoring import keep_label, score
 from litscreen.operators.search import changed_since, search_any, search_terms
-from litscreen.plans.store import TableStore, id_range, resolve_window
+from litscreen.plans.store import LATE, VERSIONS_SCHEMA, TableStore, id_range, resolve_window
 from litscreen.schemas import MAIN_COLUMNS, PAGE_SIZE, PAPER_COLUMNS
 from litscreen.sources.citations import citations_from_records, malformed_records
 from litscreen.sources.export import write_citations
@@ -79,6 +79,29 @@ def _latest_for_run(pages: DataFrame) -> DataFrame:
     return latest_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+#: What tells the versions of a paper apart, from the oldest to the newest.
+VERSION = ["batch_id", "modified_date", "file_name", "position"]
+
+
+def _versions(arrivals: DataFrame) -> DataFrame:
+    """The newest version of each paper among ``arrivals``: its id and
+    :data:`VERSION`, as far as a custom shaping step has kept it."""
+    kept = [F.col(c) if c in arrivals.columns else F.lit(None) for c in VERSION]
+    types = dict(VERSIONS_SCHEMA)
+    version = F.struct(*[k.cast(types[c]).alias(c) for k, c in zip(kept, VERSION)])
+    newest = arrivals.where(F.col("pmid").isNotNull()).groupBy("pmid").agg(F.max(version).alias("v"))
+    return newest.select("pmid", "v.*")
+
+
+def not_superseded(arrivals: DataFrame, applied: DataFrame) -> DataFrame:
+    """Arrivals of late pages without those that an applied version of the same
+    paper supersedes: one of a later batch, or a newer one of the same batch.
+    Arrivals without an id are all kept."""
+    both = _versions(arrivals).withColumn("late", F.lit(True)).unionByName(applied.withColumn("late", F.lit(False)))
+    newest = both.groupBy("pmid").agg(F.max(F.struct(*VERSION, "late"))["late"].alias("late"))
+    return arrivals.join(newest.where(~F.col("late")), "pmid", "left_anti")
+
+
 def _stage_scored(store: TableStore, attempt: str, papers: DataFrame, model: Any) -> DataFrame:
     path = f"{attempt}/arrivals"
     score(papers, model).write.mode("errorifexists").parquet(path)
@@ -94,11 +117,12 @@ def setup(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_id
     attempt = store.new_attempt(version)
     latest = _latest_for_run(pages)
     try:
-        papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess)
+        papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess or partial(to_papers, keep=PROVENANCE))
         scored = _stage_scored(store, attempt, papers, model)
         table = keep_label(scored).select(*MAIN_COLUMNS)
         return store.publish(table, "setup", as_of, batch_id, changes=table,
-                             side_tables=_side_tables(latest, permissive), attempt=attempt, version=version)
+                             side_tables=_side_tables(latest, permissive) | {"versions": _versions(scored)},
+                             attempt=attempt, version=version)
     finally:
         latest.unpersist()
 
@@ -111,31 +135,35 @@ def update(store: TableStore, pages: DataFrame, model: Any, as_of: date, batch_i
     set beside it. Only the stored id ranges the arrivals fall in are read
     and rewritten; relevant arrivals with a NULL id are added to the NULL
     range without rewriting it. A batch the ledger already records is skipped
-    (returns None), unless ``pages`` are ``late`` ones that it lacked. With
-    ``latest_only`` only the newest version of each paper in the batch is
-    applied."""
+    (returns None), unless ``pages`` are ``late`` ones that it lacked. Of those,
+    papers count only if no newer version was applied since, and the ledger
+    records the run as late pages, not as the batch again. With ``latest_only``
+    only the newest version of each paper in the batch is applied."""
     if batch_id is not None and not late and store.has_batch(batch_id):
         return None
     version = store.next_version()
     attempt = store.new_attempt(version)
     latest = _latest_for_run(pages)
     try:
+        citations = parse_pages(latest, permissive, deduplicated=True)
+        if preprocess is not None and (latest_only or late):
+            keyed = citations.withColumn("_text", F.col("pmid")).withColumn("pmid", pmid_to_int(F.col("pmid")))
+            keyed = keep_latest_version(keyed) if latest_only else keyed
+            keyed = not_superseded(keyed, store.versions()) if late else keyed
+            citations = keyed.withColumn("pmid", F.col("_text")).drop("_text")
+        papers = shape(citations, preprocess or partial(to_papers, keep=PROVENANCE))
         if preprocess is None:
-            papers = arrival_papers(latest, permissive, latest_only, deduplicated=True).select(*PAPER_COLUMNS)
-        else:
-            citations = parse_pages(latest, permissive, deduplicated=True)
-            if latest_only:
-                keyed = citations.withColumn("_id", pmid_to_int(F.col("pmid")))
-                citations = keep_latest_version(keyed, "_id").drop("_id")
-            papers = shape(citations, preprocess)
+            papers = keep_latest_version(papers) if latest_only else papers
+            papers = not_superseded(papers, store.versions()) if late else papers
         scored = _stage_scored(store, attempt, papers, model)
         # Only the id ranges the arrivals fall in are read and rewritten; the
         # number of ranges is small, so their list is collected.
         touched = sorted(
             r[0] for r in scored.where(F.col("pmid").isNotNull()).select(id_range(F.col("pmid"))).distinct().collect()
         )
-        return store.publish(upsert_retract(store.current(touched), scored), "update", as_of, batch_id,
-                             changes=relevant(scored), side_tables=_side_tables(latest, permissive),
+        versions = _versions(scored if "batch_id" in scored.columns else scored.withColumn("batch_id", F.lit(batch_id)))
+        return store.publish(upsert_retract(store.current(touched), scored), LATE if late else "update", as_of, batch_id,
+                             changes=relevant(scored), side_tables=_side_tables(latest, permissive) | {"versions": versions},
                              attempt=attempt, version=version, replaces=touched)
     finally:
         latest.unpersist()
@@ -248,8 +276,8 @@ def rebuild(store: TableStore, pages: DataFrame, model: Any,
     attempt = store.new_attempt(version)
     latest = _latest_for_run(pages)
     try:
-        step = preprocess or partial(to_papers, keep=["batch_id"])
-        papers = step(parse_pages(latest, permissive, deduplicated=True)).select(*PAPER_COLUMNS, "batch_id")
+        papers = shape(parse_pages(latest, permissive, deduplicated=True), preprocess or partial(to_papers, keep=PROVENANCE))
+        papers = papers.select(*PAPER_COLUMNS, *[c for c in PROVENANCE if c in papers.columns])
         scored = _stage_scored(store, attempt, papers, model)
         last = (
             scored.where(F.col("pmid").isNotNull())
@@ -267,7 +295,7 @@ def rebuild(store: TableStore, pages: DataFrame, model: Any,
         folded = [("update", dates.get(b, date.today()), b) for b in batches[1:]]
         return store.publish(table, "setup", dates.get(batches[0], date.today()), batches[0],
                              changes=keep_label(scored),
-                             side_tables=_side_tables(latest, permissive), attempt=attempt,
+                             side_tables=_side_tables(latest, permissive) | {"versions": _versions(scored)}, attempt=attempt,
                              version=version, folded=folded)
     finally:
         latest.unpersist()

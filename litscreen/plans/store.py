@@ -25,8 +25,8 @@ part of the table instead of all of it. Nothing is ever deleted.
 
 Ledger columns: ``version, kind, as_of, batch_id, n_rows, location``. A row
 with NULL ``n_rows`` is a failed run. ``batch_id`` names the landed batch a
-setup or update applied; maintenance runs (removals, re-scoring) leave it
-NULL, so the last *fetch* (see :func:`last_run`) only counts batch runs.
+setup or update applied; late pages of a batch and maintenance runs (removals,
+re-scoring) leave it NULL, so the last *fetch* (see :func:`last_run`) only counts batch runs.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ MANIFEST_SCHEMA = T.StructType(
     [T.StructField("range", T.LongType()), T.StructField("path", T.StringType()),
      T.StructField("n_rows", T.LongType())]
 )
+#: Newest version of each paper that a run applied, kept in its side table.
+VERSIONS_SCHEMA = [("batch_id", "long"), ("modified_date", "date"), ("file_name", "string"), ("position", "int")]
+#: Kind of a run that applied pages which landed after their batch.
+LATE = "late pages"
 CHANGES_SCHEMA = T.StructType(MAIN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 _RANGED_SCHEMA = T.StructType(MAIN_SCHEMA.fields + [T.StructField("_range", T.LongType())])
 
@@ -121,7 +125,10 @@ class TableStore:
         head = self._head()
         if head is None:
             raise NoCurrentTable(f"no published table under {self.root}")
-        return self.changes([head["location"]]).where(F.col("batch_id").eqNullSafe(F.lit(head["batch_id"]))).drop("batch_id")
+        changes = self.changes([head["location"]])
+        if head["kind"] != LATE:
+            changes = changes.where(F.col("batch_id").eqNullSafe(F.lit(head["batch_id"])))
+        return changes.drop("batch_id")
 
     def changes(self, locations: list[str]) -> DataFrame:
         """Change sets of the runs at ``locations``: main-table columns and
@@ -147,7 +154,8 @@ class TableStore:
     def batch_pages(self, batch_id: int) -> DataFrame | None:
         """File names of the pages that runs of ``batch_id`` applied; None when
         the ledger has the batch from elsewhere, without its pages."""
-        runs = self.ledger().where((F.col("batch_id") == F.lit(batch_id)) & F.col("n_rows").isNotNull()).collect()
+        done = self.ledger().where(F.col("n_rows").isNotNull())
+        runs = done.where((F.col("batch_id") == F.lit(batch_id)) | (F.col("kind") == LATE)).collect()
         if any(r["location"] is None for r in runs):
             return None
         paths = [f"{r['location']}/pages" for r in runs]
@@ -161,6 +169,16 @@ class TableStore:
             raise
         return pages.where(F.col("batch_id") == F.lit(batch_id)).select("file_name").distinct()
 
+    def versions(self) -> DataFrame:
+        """``pmid, batch_id, modified_date, file_name, position`` of the newest
+        version of each paper in every run that applied pages."""
+        runs = self.ledger().where(F.col("n_rows").isNotNull() & F.col("location").isNotNull())
+        applied = runs.where(F.col("batch_id").isNotNull() | (F.col("kind") == LATE)).select("location").distinct().collect()
+        schema = "pmid int, " + ", ".join(f"{name} {kind}" for name, kind in VERSIONS_SCHEMA)
+        if not applied:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{r['location']}/versions" for r in applied])
+
     def new_attempt(self, version: int) -> str:
         return f"{self.root}/v{version}-{uuid.uuid4().hex[:12]}"
 
@@ -208,7 +226,7 @@ class TableStore:
             f"{attempt}/manifest"
         )
         n_rows = sum(int(m[2]) for m in manifest)
-        rows = [(version, kind, as_of, batch_id, n_rows, attempt)]
+        rows = [(version, kind, as_of, None if kind == LATE else batch_id, n_rows, attempt)]
         for i, (k, when, b) in enumerate(folded or [], start=1):
             rows.append((version + i, k, when, b, n_rows, attempt))
         self._append_rows(rows)
@@ -256,6 +274,8 @@ class TableStore:
             f"{attempt}/manifest"
         )
         table.limit(0).select(*MAIN_COLUMNS).write.mode("errorifexists").parquet(f"{attempt}/changes")
+        none = [F.lit(None).cast(kind).alias(name) for name, kind in VERSIONS_SCHEMA]
+        table.limit(0).select("pmid", *none).write.mode("errorifexists").parquet(f"{attempt}/versions")
         loc = F.when(F.col("version") == F.lit(version), F.lit(attempt)).cast("string")
         hist.withColumn("location", loc).coalesce(1).write.mode("append").parquet(self.ledger_path)
         return version

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from litscreen.functions.xml import open_fragment, record_texts
 from litscreen.plans.jobs import Preprocess, update
-from litscreen.plans.store import TableStore
+from litscreen.plans.store import LATE, TableStore
 from litscreen.schemas import PAGE_SCHEMA, PAPER_FIELDS_RAW
 from litscreen.sources.citations import citations_from_records
 from litscreen.sources.pages import PAGE_KEY, utc_date
@@ -149,8 +149,9 @@ def apply_micro_batch(store: TableStore, arrived: DataFrame, landed: DataFrame,
 
     A micro-batch may hold only some of a batch's pages, so each batch is
     read whole from ``landed``. Pages that land after their batch was applied
-    are applied as a further update of that batch; a page that is fetched
-    again under its old name is not.
+    add what they have to it: a paper in them counts unless a newer version was
+    applied with the batch or since. A page that is fetched again under its old
+    name is not applied again.
     """
     touched = {r[0] for r in arrived.select("batch_id").distinct().collect() if r[0] is not None}
     if not touched:
@@ -201,5 +202,6 @@ def change_feed(store: TableStore) -> DataFrame:
     """The change sets of every committed batch run, tagged with the batch:
     16 paper columns, ``prediction`` and ``batch_id``. Read through the
     ledger, so each update's rows appear once even after restarts."""
-    runs = store.ledger().where("batch_id is not null and n_rows is not null and location is not null")
+    runs = store.ledger().where("n_rows is not null and location is not null")
+    runs = runs.where(F.col("batch_id").isNotNull() | (F.col("kind") == LATE))
     return store.changes([r[0] for r in runs.select("location").distinct().collect()]).where("batch_id is not null")

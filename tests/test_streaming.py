@@ -111,3 +111,25 @@ def test_change_feed_after_a_rebuild_has_the_changes_of_every_batch(spark, scrat
     assert feed == [(1, 1, "PAPER 1"), (1, 2, "PAPER 2"), (3, 2, "PAPER 2"), (3, 3, "PAPER 3")]
     assert sorted(r["pmid"] for r in st.current_changes().collect()) == [2, 3]
     assert sorted(r["abstract"] for r in st.current().collect()) == ["cohort", "cohort again"]
+
+
+def test_late_pages_never_bring_back_an_older_version(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    page(f"{landing}/1", "a.xml", [record(1, "cohort of the setup"), record(2, "cohort")])
+    st = TableStore(spark, os.path.join(scratch, "store"))
+    jobs.setup(st, read_pages(spark, f"{landing}/1", batch_id=1), RULE, dt.date(2024, 1, 4), 1)
+    page(f"{landing}/2", "b.xml", [record(3, "cohort, newest", "2024-01-20"), record(4, "cohort in batch 2"), record(8, "no", "2024-01-20")])
+    page(f"{landing}/3", "c.xml", [record(4, "cohort in batch 3", "2023-01-01"), record(5, "nothing")])
+    for preprocess in (None, to_papers):
+        updates.start_update_stream(spark, st, landing, RULE, ckpt, source="xml", preprocess=preprocess).awaitTermination()
+        before = bag(st.current())
+        late = {None: ("b2.xml", 6, "cohort, late"), to_papers: ("b3.xml", 7, "cohort, later still")}[preprocess]
+        page(f"{landing}/2", late[0], [
+            record(3, "older and irrelevant", "2024-01-10"), record(4, "revised later, but in an earlier batch", "2024-05-05"),
+            record(8, "cohort, but an older version", "2024-01-10"), record(1, "cohort, newer than the setup"), record(late[1], late[2])])
+        updates.start_update_stream(spark, st, landing, RULE, ckpt, source="xml", preprocess=preprocess).awaitTermination()
+        now = {r["pmid"]: r["abstract"] for r in st.current().collect()}
+        assert now == {r[0]: r[11] for r in before} | {1: "cohort, newer than the setup", late[1]: late[2]}
+    assert sorted(r["batch_id"] for r in st.ledger().where("batch_id is not null").collect()) == [1, 2, 3]
+    feed = sorted((r["batch_id"], r["pmid"]) for r in updates.change_feed(st).collect())
+    assert feed == [(1, 1), (1, 2), (2, 1), (2, 1), (2, 3), (2, 4), (2, 6), (2, 7), (3, 4)]
