@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscreen.operators import health, learn, merge, prepare, search
+from litscreen.operators import audit, health, learn, merge, prepare, references, search
 from litscreen.operators.scoring import PythonOnly, SubstringRule, keep_label, score
 from litscreen.plans import jobs, store as store_mod
 from litscreen.plans.store import TableStore
@@ -327,6 +327,40 @@ def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return learn.label_conflicts(table(spark, root, "relevance_labels"))
 
 
+def reconcile_table(spark: SparkSession, root: str, model: Any = DEFAULT_MODEL) -> DataFrame:
+    """Papers on which the main table and the citation store differ."""
+    return audit.reconcile(table(spark, root, "main_papers"), table(spark, root, "citations"), model)
+
+
+def evaluate_classifier(spark: SparkSession, root: str, model: Any = DEFAULT_MODEL) -> DataFrame:
+    """The classifier's calls against the reviewers' judgements."""
+    return audit.evaluate_classifier(table(spark, root, "relevance_labels"), table(spark, root, "citations"), model)
+
+
+def journal_changes(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH, model: Any = DEFAULT_MODEL) -> DataFrame:
+    """Where an update lands: papers inserted, replaced and retracted per journal."""
+    return audit.journal_changes(table(spark, root, "main_papers"), _scored(spark, root, batch_id, model))
+
+
+def table_history(spark: SparkSession, root: str, model: Any = DEFAULT_MODEL) -> DataFrame:
+    """Every run of the ledger with the size of its change set. The pages of all
+    batches are parsed and scored in one pass."""
+    arrived = jobs.parse_pages(landing(spark, root))
+    scored = score(prepare.to_papers(arrived, keep=["batch_id"]), model)
+    return audit.table_history(table(spark, root, "run_ledger"), scored)
+
+
+def citation_chase(spark: SparkSession, root: str) -> DataFrame:
+    """Papers that the table's papers cite and the table lacks."""
+    return references.citation_chase(references.cited_papers(_records(spark, root, None)), table(spark, root, "main_papers"))
+
+
+def retraction_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Papers of the table that cite retracted or withdrawn work."""
+    links = references.cited_papers(_records(spark, root, None))
+    return references.retraction_alerts(links, table(spark, root, "main_papers"), table(spark, root, "removal_keys"))
+
+
 # --- search --------------------------------------------------------------------
 
 def search_any(spark: SparkSession, root: str) -> DataFrame:
@@ -337,6 +371,13 @@ def search_hits_per_query(spark: SparkSession, root: str) -> DataFrame:
     return search.hits_per_query(table(spark, root, "citations"), table(spark, root, "search_queries"))
 
 
+def search_alerts(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH, model: Any = DEFAULT_MODEL) -> DataFrame:
+    """What each saved search finds among the relevant papers of an update."""
+    arrivals = jobs.arrival_papers(landing(spark, root, batch_id), latest_only=True).select(*PAPER_COLUMNS)
+    return search.search_alerts(
+        keep_label(score(arrivals, model)), table(spark, root, "search_queries"), table(spark, root, "main_papers"))
+
+
 def query_validation(spark: SparkSession, root: str) -> DataFrame:
     return search.query_validation(table(spark, root, "search_queries"))
 

@@ -101,9 +101,14 @@ def _unpickled(content: bytes, loader: str) -> Any:
 
 
 def save_model(model: Any, path: str) -> ModelFile:
-    """Pickle a Python model to ``path`` on this machine or a mounted folder."""
-    with open(path, "wb") as fh:
-        pickle.dump(model, fh)
+    """Pickle a Python model to ``path``, anywhere that Spark can write."""
+    spark = SparkSession.active()
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(pickle.dumps(model)))
+    finally:
+        out.close()
     return ModelFile(path)
 
 

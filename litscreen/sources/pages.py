@@ -148,16 +148,11 @@ def source_file(pages: DataFrame) -> DataFrame:
 
 def audited_pages(pages: DataFrame, status: bool = True) -> DataFrame:
     """``batch_id, file_name, landed_at, n_records`` and ``status`` of the
-    latest copy of every page. Every copy is audited where it is read, so no
-    page text crosses the shuffle. Of copies landed at the same instant, one is
-    chosen by a digest of its text."""
+    latest copy of every page, chosen as by :func:`latest_pages`."""
     facts = [X.record_count(F.col("content")).alias("n_records")]
     if status:
         facts.append(page_status(F.col("content")).alias("status"))
-    narrow = pages.select(*PAGE_KEY, "landed_at", F.xxhash64("content").alias("digest"), *facts)
-    names = [c for c in narrow.columns if c not in PAGE_KEY]
-    newest = narrow.groupBy(*PAGE_KEY).agg(F.max(F.struct(*names)).alias("best"))
-    return newest.select(*PAGE_KEY, *[F.col("best")[c].alias(c) for c in names if c != "digest"])
+    return latest_pages(pages).select(*PAGE_KEY, "landed_at", *facts)
 
 
 def batch_inventory(pages: DataFrame) -> DataFrame:
