@@ -85,6 +85,10 @@ class Chain:
         table.fill()
         return rows
 
+    def forget(self) -> None:
+        """Free the table of words, which otherwise stays with an idle worker."""
+        self.__dict__.pop("_rows", None)
+
     def potentials(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Unnormalised log score of each label at each word."""
         table, n = self._rows.table, len(rows)

@@ -174,6 +174,7 @@ def personal_data(text: Column | str, lines: tuple[str, ...] = LABELLED_LINES) -
                 for i in range(0, len(batch), 256)
                 for spans in all_spans(model, [t or "" for t in batch[i : i + 256]])
             ], dtype=object)
+        model.forget()
 
     return found.asNondeterministic()(text)
 
@@ -193,6 +194,7 @@ def redacted(text: Column | str, lines: tuple[str, ...] = LABELLED_LINES) -> Col
                 for text, spans in zip(part, all_spans(model, [t or "" for t in part])):
                     out.append(text if not spans else _replace(text, spans))
             yield pd.Series(out, dtype=object)
+        model.forget()
 
     return replaced.asNondeterministic()(text)
 

@@ -159,5 +159,6 @@ def toxicity(model: Chain, text: Column | str) -> Column:
                 "score": np.concatenate([s for s, _ in found]) if found else np.zeros(0),
                 "spans": [[{"start": a, "end": b} for a, b in spans] for _, many in found for spans in many],
             })
+        model.forget()
 
     return scored.asNondeterministic()(text)
