@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litscreen.operators import audit, health, learn, merge, prepare, references, search
+from litscreen.operators import audit, health, identity, learn, merge, prepare, references, related, review, search
 from litscreen.operators.scoring import PythonOnly, SubstringRule, keep_label, score
 from litscreen.plans import jobs, store as store_mod
 from litscreen.plans.store import TableStore
@@ -361,6 +361,24 @@ def retraction_alerts(spark: SparkSession, root: str) -> DataFrame:
     return references.retraction_alerts(links, table(spark, root, "main_papers"), table(spark, root, "removal_keys"))
 
 
+def link_duplicate_papers(spark: SparkSession, root: str) -> DataFrame:
+    """Works that the citation store holds under several paper ids."""
+    return identity.duplicate_works(table(spark, root, "citations"))
+
+
+def repair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The main table after papers without an id got theirs from the citation store."""
+    st = _adopted(spark, root)
+    jobs.repair_ids(st, table(spark, root, "citations"), RUN_DATE)
+    return st.current()
+
+
+def related_papers(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH, model: Any = DEFAULT_MODEL) -> DataFrame:
+    """The ten papers of the table most similar to each relevant paper of an update."""
+    arrivals = jobs.arrival_papers(landing(spark, root, batch_id), latest_only=True).select(*PAPER_COLUMNS)
+    return related.related_papers(keep_label(score(arrivals, model)), table(spark, root, "main_papers"))
+
+
 # --- search --------------------------------------------------------------------
 
 def search_any(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +396,12 @@ def search_alerts(spark: SparkSession, root: str, batch_id: int = UPDATE_BATCH,
         keep_label(score(arrivals, model)), table(spark, root, "search_queries"), table(spark, root, "main_papers"))
 
 
+def suggest_searches(spark: SparkSession, root: str) -> DataFrame:
+    """What each keyword and MeSH name of the main table would find as a search."""
+    names = ("main_papers", "citations", "search_queries")
+    return search.suggest_searches(*[table(spark, root, name) for name in names])
+
+
 def query_validation(spark: SparkSession, root: str) -> DataFrame:
     return search.query_validation(table(spark, root, "search_queries"))
 
@@ -443,6 +467,11 @@ def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
     return score(papers, model).select("pmid", "prediction")
 
 
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Papers nobody has judged, the likeliest relevant ones first."""
+    return review.review_queue(table(spark, root, "relevance_labels"), table(spark, root, "citations"))
+
+
 def learned_setup_job(spark: SparkSession, root: str, batch_id: int = SETUP_BATCH) -> DataFrame:
     return setup_job(spark, root, batch_id, model=_trained(spark, root))
 
@@ -458,7 +487,7 @@ def _sql_trim(x: str) -> str:
 def _sql_match(c: str, t: str) -> str:
     word = r"'(^|[^\p{L}\p{N}])' || regexp_escape(" + t + r") || '($|[^\p{L}\p{N}])'"
     return " OR ".join(
-        f"coalesce(regexp_matches(lower({c}.{f}), {word}), false)"
+        f"CASE WHEN contains(lower({c}.{f}), {t}) THEN regexp_matches(lower({c}.{f}), {word}) ELSE false END"
         for f in ("title", "abstract", "keywords", "mesh_terms")
     )
 
@@ -662,8 +691,45 @@ LABEL_CONFLICTS_SQL = (
     "HAVING count(*) FILTER (WHERE l = 'relevant') > 0 AND count(*) FILTER (WHERE l = 'irrelevant') > 0"
 )
 
+def _sql_squeezed(x: str) -> str:
+    return "nullif(lower(regexp_replace(" + x + r", '[\s\p{Z}\x0B\x85]+', '', 'g')), '')"
+
+
+WORKS_WITH_SEVERAL_IDS_SQL = (
+    "WITH RECURSIVE p AS MATERIALIZED (SELECT DISTINCT " + _SQL_PMID + " AS pmid, " + _sql_squeezed("doi") + " AS doi, "
+    + _sql_squeezed("pmc") + " AS pmc, " + _sql_squeezed("title") + " || ' ' || " + _sql_squeezed("authors") + " AS text FROM citations), "
+    "marks AS (SELECT pmid, 'd' || doi AS mark FROM p UNION SELECT pmid, 'p' || pmc FROM p UNION SELECT pmid, 't' || text FROM p), "
+    "links AS MATERIALIZED (SELECT DISTINCT a.pmid AS a, b.pmid AS b FROM marks a JOIN marks b USING (mark) WHERE a.pmid <> b.pmid), "
+    "reached AS (SELECT DISTINCT a AS pmid, a AS work_pmid FROM links UNION SELECT l.b, r.work_pmid FROM reached r JOIN links l ON l.a = r.pmid) "
+    "SELECT pmid, min(work_pmid) AS work_pmid FROM reached GROUP BY pmid"
+)
+
+TABLE_WITH_REPAIRED_IDS_SQL = (
+    "WITH c AS (SELECT " + _SQL_PMID + " AS id, lower(" + _sql_trim("doi") + ") AS doi, lower(" + _sql_trim("pmc") + ") AS pmc FROM citations), "
+    "codes AS (SELECT id, 'd' || doi AS code FROM c WHERE doi <> '' UNION SELECT id, 'p' || pmc FROM c WHERE pmc <> ''), "
+    "m AS (SELECT *, row_number() OVER () AS n, 'd' || lower(" + _sql_trim("doi") + ") AS d, 'p' || lower(" + _sql_trim("pmc") + ") AS p FROM main_papers), "
+    "found AS (SELECT n, min(id) AS id FROM m JOIN codes ON code IN (d, p) WHERE pmid IS NULL GROUP BY n HAVING count(DISTINCT id) = 1) "
+    "SELECT m.* EXCLUDE (n, d, p) REPLACE (coalesce(m.pmid, found.id) AS pmid) FROM m LEFT JOIN found USING (n)"
+)
+
+KEYWORDS_AS_SEARCHES_SQL = (
+    "WITH " + _SQL_TERMS + ", items AS (SELECT unnest(string_split(keywords, '; ')) AS item FROM main_papers UNION ALL "
+    "SELECT regexp_replace(unnest(string_split(mesh_terms, '; ')), '(?s)^[^:]*:', '') FROM main_papers), "
+    "phrases AS (SELECT DISTINCT lower(" + _sql_trim("item") + ") AS phrase FROM items WHERE " + _sql_trim("item") + " <> ''), "
+    "papers AS MATERIALIZED (SELECT " + _SQL_PMID + " AS id, * FROM citations), "
+    "saved AS (SELECT DISTINCT id FROM papers c JOIN usable u ON " + _sql_match("c", "u.term") + "), "
+    "hits AS (SELECT DISTINCT phrase, id FROM papers c JOIN phrases ON (" + _sql_match("c", "phrase") + ") WHERE id IS NOT NULL), "
+    "flags AS (SELECT *, id IN (SELECT pmid FROM main_papers WHERE pmid IS NOT NULL) AS held, "
+    "id IN (SELECT id FROM saved WHERE id IS NOT NULL) AS found FROM hits) "
+    "SELECT phrase, count(id)::BIGINT AS n_hits, count(*) FILTER (WHERE held)::BIGINT AS n_relevant, "
+    "count(*) FILTER (WHERE held AND NOT found)::BIGINT AS n_missed FROM phrases LEFT JOIN flags USING (phrase) GROUP BY phrase"
+)
+
 # Query name -> reference SQL, for the functions above that SQL can state.
 REFERENCE_SQL = {
+    "link_duplicate_papers": WORKS_WITH_SEVERAL_IDS_SQL,
+    "repair_ids": TABLE_WITH_REPAIRED_IDS_SQL,
+    "suggest_searches": KEYWORDS_AS_SEARCHES_SQL,
     "journal_summary": JOURNAL_SUMMARY_SQL,
     "label_conflicts": LABEL_CONFLICTS_SQL,
     "xml_scan": XML_SCAN_RECORDS_SQL,

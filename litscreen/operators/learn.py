@@ -20,12 +20,14 @@ from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litscreen.functions.keys import pmid_to_int
 from litscreen.functions.text import strip_ws
 from litscreen.operators.prepare import to_papers
 from litscreen.schemas import FEATURES, IRRELEVANT, PAPER_COLUMNS, PREDICTION, RELEVANT
 
 LABEL = "_label"
 ML_PREDICTION = "_ml_prediction"
+PROBABILITY = "_ml_probability"
 
 
 def _token_sql(features: list[str]) -> str:
@@ -44,7 +46,7 @@ def relevance_pipeline(features: list[str] | None = None, num_features: int = 1
         SQLTransformer(statement=_token_sql(feats)),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features, binary=True),
         LogisticRegression(featuresCol="_tf", labelCol=LABEL, predictionCol=ML_PREDICTION,
-                           probabilityCol="_ml_probability", rawPredictionCol="_ml_raw",
+                           probabilityCol=PROBABILITY, rawPredictionCol="_ml_raw",
                            regParam=reg_param, elasticNetParam=1.0, maxIter=max_iter),
     ])
 
@@ -69,10 +71,11 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 
 def training_frame(labels: DataFrame, citations: DataFrame) -> DataFrame:
     """Each usable label joined to the features of its paper's latest
-    citation row."""
-    return usable_labels(labels).join(latest_papers(citations), "pmid").withColumn(
-        LABEL, F.col("is_relevant").cast("double")
-    )
+    citation row. Only judged papers are looked up."""
+    usable = usable_labels(labels)
+    judged = usable.select(F.col("pmid").alias("_id")).distinct()
+    known = citations.withColumn("_id", pmid_to_int(F.col("pmid"))).join(judged, "_id", "left_semi")
+    return usable.join(latest_papers(known), "pmid").withColumn(LABEL, F.col("is_relevant").cast("double"))
 
 
 def train(labels: DataFrame, citations: DataFrame, features: list[str] | None = None) -> PipelineModel:

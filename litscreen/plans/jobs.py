@@ -25,15 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litscreen.functions.keys import pmid_to_int
+from litscreen.operators import identity
 from litscreen.operators.merge import keep_latest_version, relevant, remove_keys, upsert_retract
 from litscreen.operators.prepare import to_papers
 from litscreen.operators.scoring import keep_label, score
 from litscreen.operators.search import changed_since, search_any, search_terms
-from litscreen.plans.store import LATE, VERSIONS_SCHEMA, TableStore, id_range, resolve_window
+from litscreen.plans.store import LATE, NULL_RANGE, VERSIONS_SCHEMA, TableStore, id_range, resolve_window
 from litscreen.schemas import MAIN_COLUMNS, PAGE_SIZE, PAPER_COLUMNS
 from litscreen.sources.citations import citations_from_records, malformed_records
 from litscreen.sources.export import write_citations
 from litscreen.sources.pages import corrupt_records, latest_pages, page_records
+from litscreen.workspace import staged
 
 Preprocess = Callable[[DataFrame], DataFrame]
 
@@ -187,6 +189,19 @@ def apply_removals(store: TableStore, removal_keys: DataFrame, as_of: date) -> t
     return version, removed
 
 
+def repair_ids(store: TableStore, citations: DataFrame, as_of: date) -> tuple[int, int, int]:
+    """Give papers of the current table that lack an id the one that their DOI
+    or PMC id has in ``citations`` and publish the result as a new version. Only
+    the rows without an id are read and rewritten; repaired ones join the stored
+    range of their new id. Returns ``(version, rows_repaired, rows_without_id)``;
+    the counts are also kept beside the version, see :meth:`TableStore.report`."""
+    rows = staged(identity.with_known_ids(store.current([NULL_RANGE]), citations), "repaired")
+    repaired, left = rows.agg(F.count("pmid"), F.count_if(F.col("pmid").isNull())).first()
+    report = store.spark.createDataFrame([(repaired, left)], "rows_repaired long, rows_without_id long")
+    version = store.publish(rows, "repair", as_of, None, side_tables={"report": report}, replaces=[NULL_RANGE])
+    return version, repaired, left
+
+
 def rescore(store: TableStore, model: Any, as_of: date) -> int:
     """Score the current table again with ``model`` and keep only the papers
     it still calls ``Relevant``; publish as a new version."""
@@ -212,9 +227,9 @@ def _stage_and_export(rows: DataFrame, folder: str, page_size: int) -> Selection
     from there as XML pages: the search runs once and the rows returned are
     exactly the rows exported."""
     spark = rows.sparkSession
-    staged = f"{folder.rstrip('/')}.rows"
-    rows.write.mode("errorifexists").parquet(staged)
-    snapshot = spark.read.schema(rows.schema).parquet(staged)
+    path = f"{folder.rstrip('/')}.rows"
+    rows.write.mode("errorifexists").parquet(path)
+    snapshot = spark.read.schema(rows.schema).parquet(path)
     write_citations(snapshot, folder, page_size)
     n = snapshot.count()
     selection = Selection(snapshot, folder, n, -(-n // page_size))

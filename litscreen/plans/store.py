@@ -138,8 +138,9 @@ class TableStore:
         return self.spark.read.schema(CHANGES_SCHEMA).parquet(*[f"{loc}/changes" for loc in locations])
 
     def report(self) -> DataFrame:
-        """What the newest run, a removal, reported: ``rows_removed``."""
-        return self.spark.read.schema("rows_removed long").parquet(f"{self._head()['location']}/report")
+        """What the newest run reported: ``rows_removed`` of a removal,
+        ``rows_repaired`` and ``rows_without_id`` of a repair of ids."""
+        return self.spark.read.parquet(f"{self._head()['location']}/report")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a successful run already applied ``batch_id``."""

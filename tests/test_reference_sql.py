@@ -25,7 +25,7 @@ def test_matches_reference_sql(spark, sf_small, small_db, name):
 ODD_NAMES = ["page_audit", "corrupt_records", "batch_inventory", "late_pages", "to_papers", "invalid_keys",
              "screen_citations", "apply_removals", "key_health", "duplicate_keys", "query_validation",
              "search_any", "new_or_modified", "last_run", "lookback_window", "journal_summary",
-             "label_conflicts"]
+             "label_conflicts", "link_duplicate_papers", "repair_ids"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
