@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from litscreen.llm import bpe, components, language, line_templates, packing, personal_data, simhash, toxicity, vectors
+from litscreen.llm import bpe, language, line_templates, packing, personal_data, simhash, toxicity, vectors
+from litscreen.operators import components
 
 DOCS = "doc_id long, text string, k string, gone string, score double, dropped_lines int"
 
