@@ -1,158 +1,126 @@
 """Link vectors of one label that point almost the same way.
 
-Unit vectors with cosine ``c`` lie at squared distance ``2 - 2c``. The vectors
-are rotated at random, and their coordinates split into blocks. In at least
-one block a close pair is no farther apart than the block's share of that
-distance. So each block is joined by range on a grid over its first two
-coordinates: a vector lives in one cell and visits those within reach. The
-pairs that meet and keep within the block's share are verified by their
-cosine, and each is counted in the first block that brings it together.
-
-A cell with many vectors is dealt out: each part holds some of them, and all
-of its visitors pass by. Only counts and the edges of a spanning forest leave
-a task, never the pairs themselves.
+Vectors are sorted by length and label and packed into parts of a few thousand.
+Every two parts that share a label are compared by matrix products. The parts
+are read where they lie, so no vector is copied for its partners: only counts
+and the edges of a spanning forest leave a task, never the pairs themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from litscreen.operators.components import connected
 from litscreen.workspace import staged
 
-BLOCKS = 4
-#: Width of a grid cell; unit vectors have coordinates from -1 to 1.
-CELL = 0.25
-#: Vectors that one part of a cell holds.
-PART_VECTORS = 512
-#: Vectors that pass by at a time.
-PASSING = 2048
-_SLACK = 1e-9
+#: Vectors that one part holds at most, and its bytes.
+PART_VECTORS, PART_BYTES = 4096, 4 * 1024**2
+#: Vectors of a part that are compared at a time.
+ROWS = 1024
 
-_PLACED = "id long, label long, cell long, home boolean, vector binary"
+_PACKED = "dims int, low long, high long, ids binary, labels binary, vectors binary"
 _LINKED = "id long, links long, other long"
 
 
-def _rotation(dims: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(dims).standard_normal((dims, dims)))[0]
-
-
-def _blocks(dims: int) -> list[slice]:
-    edges = [dims * i // BLOCKS for i in range(BLOCKS + 1)]
-    return [slice(a, b) for a, b in zip(edges, edges[1:]) if b > a]
-
-
-def _place(batches: Iterator[pa.RecordBatch], distance: float) -> Iterator[pa.RecordBatch]:
-    """Unit vectors, rotated, once for each cell within reach."""
+def _pack(batches: Iterator[pa.RecordBatch], most: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``id, label, vector`` as parts of vectors of one length, without
+    those that have no direction. ``low`` and ``high`` are the part's labels."""
     for batch in batches:
-        rows = [r for r in zip(*(batch.column(i).to_pylist() for i in range(3))) if r[1] and None not in r[1]]
-        out: list[tuple] = []
-        for dims in {len(v) for _, v, _ in rows}:
-            mine = [r for r in rows if len(r[1]) == dims]
-            values = np.array([v for _, v, _ in mine], np.float64)
-            size = np.linalg.norm(values, axis=1)
-            usable = np.isfinite(size) & (size > 0)
-            turned = (values / np.where(usable, size, 1)[:, None]) @ _rotation(dims)
-            for number, block in enumerate(_blocks(dims)):
-                reach = np.sqrt(distance * (block.stop - block.start) / dims) + _SLACK
-                lead = turned[:, block][:, :2]
-                low, high, own = (np.floor(np.nan_to_num(lead + d) / CELL).astype(int) for d in (-reach, reach, 0))
-                for i in np.flatnonzero(usable).tolist():
-                    data = turned[i].tobytes()
-                    for cell in product(*(range(a, b + 1) for a, b in zip(low[i].tolist(), high[i].tolist()))):
-                        code = dims * BLOCKS + number
-                        for c in (*cell, 0)[:2]:  # a block may have one coordinate
-                            code = code * 1024 + c + 512
-                        out.append((mine[i][0], mine[i][2], code, cell == tuple(own[i].tolist()), data))
+        ids, labels = (batch.column(i).to_numpy() for i in (0, 1))
+        lengths = pc.list_value_length(batch.column(2)).to_numpy()
+        cuts = (np.flatnonzero(np.diff(lengths)) + 1).tolist()
+        out = []
+        for first, last in zip([0, *cuts], [*cuts, len(lengths)]):
+            step = max(1, min(most, size // (8 * int(lengths[first])))) if last > first else 1
+            for i in range(first, last, step):
+                j = min(i + step, last)
+                values = batch.column(2).slice(i, j - i).flatten().to_numpy(zero_copy_only=False).reshape(j - i, -1)
+                largest = np.abs(values).max(1)
+                usable = np.isfinite(largest) & (largest > 0)
+                if usable.any():
+                    held = labels[i:j][usable]
+                    out.append((values.shape[1], held[0], held[-1], ids[i:j][usable].tobytes(), held.tobytes(), values[usable].tobytes()))
         if out:
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
-            names = ["id", "label", "cell", "home", "vector"]
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            names = ["dims", "low", "high", "ids", "labels", "vectors"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
-class _Part:
-    """The vectors of one part of a cell, and what passes by."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block: int, distance: float):
-        self.ids, self.vectors, self.block, self.distance = ids, vectors, block, distance
-        self.links = np.zeros(len(ids), np.int64)
-        self.root = np.arange(len(ids))
-        self.edges: list[tuple[int, int]] = []
-
-    def _near(self, others: np.ndarray, block: slice) -> np.ndarray:
-        a, b = self.vectors[:, block], others[:, block]
-        apart = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T)
-        return apart <= self.distance * (block.stop - block.start) / self.vectors.shape[1] + _SLACK
-
-    def meet(self, ids: np.ndarray, others: np.ndarray) -> None:
-        blocks = _blocks(others.shape[1])
-        met = self._near(others, blocks[self.block])
-        if not met.any():
-            return
-        met &= self.vectors @ others.T >= 1 - self.distance / 2
-        for earlier in blocks[: self.block]:
-            met &= ~self._near(others, earlier)
-        met &= self.ids[:, None] != ids
-        self.links += met.sum(1)
-        passing = np.flatnonzero(met.any(0))
-        if not len(passing):
-            return
-        met = met[:, passing]
-        while True:  # members that share a visitor get the smallest root
-            least = np.where(met, self.root[:, None], len(self.root)).min(0)
-            root = np.minimum(self.root, np.where(met, least, len(self.root)).min(1))
-            root = root[root]
-            if (root == self.root).all():
-                break
-            self.root = root
-        self.edges += zip(ids[passing].tolist(), self.ids[least].tolist())
-
-    def rows(self) -> Iterator[tuple[int, int, int]]:
-        yield from zip(self.ids.tolist(), self.links.tolist(), self.ids[self.root].tolist())
-        yield from ((a, 0, b) for a, b in set(self.edges))
-
-
-def _meet(batches: Iterator[pa.RecordBatch], distance: float) -> Iterator[pa.RecordBatch]:
-    """Rows come by part, the members of a part before its visitors."""
-    part, at = None, None
-    members: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def opened() -> _Part:
-        ids, vectors = (np.concatenate(c) for c in zip(*members))
-        new = _Part(ids, vectors, at[1] // 1024**2 % BLOCKS, distance)
-        new.meet(ids, vectors)
-        return new
-
-    def linked(rows: Iterator[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [(), (), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "links", "other"])
+def _directions(data: bytes, dims: int, kind: str) -> np.ndarray:
+    values = np.frombuffer(data, kind).reshape(-1, dims).astype(np.float64)
+    values /= np.abs(values).max(1)[:, None]
+    return values / np.linalg.norm(values, axis=1)[:, None]
 
-    for batch in batches:
-        keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2, 3)], 1).astype(np.int64)
-        ids, data = batch.column(4).to_numpy(), batch.column(5)
-        cuts = np.flatnonzero(np.any(np.diff(keys, axis=0) != 0, axis=1)) + 1
-        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
-            if a == b:
+
+class _Part:
+    """What a task has found out about the vectors of a part: how many ``links``
+    they have, and the smallest id that each reaches, its ``root``."""
+
+    def __init__(self, ids: bytes, labels: bytes):
+        self.ids, self.labels = np.frombuffer(ids, np.int64), np.frombuffer(labels, np.int64)
+        self.links = np.zeros(len(self.ids), np.int64)
+        self.roots = self.ids.copy()
+        self.edges: list[np.ndarray] = []
+
+    def lower(self, at: np.ndarray, roots: np.ndarray) -> bool:
+        """Give vectors smaller roots. An edge between the old and the new one
+        keeps all vectors together that had the old one."""
+        old = self.roots[at]
+        down = roots < old
+        if down.any():
+            self.edges.append(np.unique(np.stack([old[down], roots[down]]), axis=1))
+            self.roots[at[down]] = roots[down]
+        return bool(down.any())
+
+    def of_label(self, label: int) -> slice:
+        return slice(*(int(np.searchsorted(self.labels, label, side)) for side in ("left", "right")))
+
+    def rows(self) -> Iterator[np.ndarray]:
+        linked = self.links > 0
+        yield np.stack([self.ids[linked], self.links[linked], self.ids[linked]])
+        for old, new in self.edges:
+            yield np.stack([old, np.zeros_like(old), new])
+
+
+def _link(a: _Part, b: _Part, left: np.ndarray, right: np.ndarray, cosine: float) -> None:
+    """Compare the vectors ``left`` of ``a`` with those of the same label in ``b``."""
+    for label in np.intersect1d(a.labels, b.labels).tolist():
+        mine, other = a.of_label(label), b.of_label(label)
+        for start in range(mine.start, mine.stop, ROWS):
+            rows = slice(start, min(start + ROWS, mine.stop))
+            near = left[rows] @ right[other].T >= cosine
+            near &= a.ids[rows][:, None] != b.ids[other]
+            at, to = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+            if not len(at):
                 continue
-            key = tuple(keys[a, :3].tolist())
-            if key != at:
-                if members:
-                    yield linked((part or opened()).rows())
-                part, members, at = None, [], key
-            vectors = np.frombuffer(b"".join(data[a:b].to_pylist())).reshape(b - a, -1)
-            if not keys[a, 3]:  # members sort first
-                members.append((ids[a:b], vectors))
-            elif members:
-                part = part or opened()
-                for i in range(0, b - a, PASSING):
-                    part.meet(ids[a:b][i : i + PASSING], vectors[i : i + PASSING])
-    if members:
-        yield linked((part or opened()).rows())
+            a.links[rows] += near.sum(1)
+            if a is not b:
+                b.links[other] += near.sum(0)
+            near, at, to = near[np.ix_(at, to)], at + start, to + other.start
+            none, lowered = np.iinfo(np.int64).max, True
+            while lowered:
+                lowered = b.lower(to, np.where(near, a.roots[at][:, None], none).min(0))
+                lowered |= a.lower(at, np.where(near, b.roots[to], none).min(1))
+
+
+def _meet(batches: Iterator[pa.RecordBatch], cosine: float, kind: str) -> Iterator[pa.RecordBatch]:
+    """Each row holds two parts of vectors with ``dims`` numbers."""
+    parts: dict[int, _Part] = {}
+    for batch in batches:
+        for i in range(batch.num_rows):
+            dims, one, ids, labels, left, two, *other, right = (column[i].as_py() for column in batch.columns)
+            a = parts.setdefault(one, _Part(ids, labels))
+            b = parts.setdefault(two, _Part(*other))
+            _link(a, b, _directions(left, dims, kind), _directions(right, dims, kind), cosine)
+    for part in parts.values():
+        for columns in part.rows():
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "links", "other"])
 
 
 def near_vectors(
@@ -167,22 +135,23 @@ def near_vectors(
     lengths never link. Keys and labels are whole numbers, keys unique and
     not null; an empty table gives no rows.
     """
-    distance = 2 - 2 * cosine
-    usable = vectors.where(F.col(label).isNotNull()).select(F.col(key).cast("long"), vector, F.col(label).cast("long"))
-    placed = staged(usable.mapInArrow(lambda b: _place(b, distance), _PLACED), "cells")
-    crowded = (
-        placed.where("home").groupBy("label", "cell").agg(F.count("*").alias("n")).where(F.col("n") > PART_VECTORS)
-        .select("label", "cell", F.ceil(F.col("n") / PART_VECTORS).cast("int").alias("parts"))
-    )
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = (
-        placed.join(crowded, ["label", "cell"], "left")
-        .withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("label", "cell", "part", (~(F.col("home") & (F.col("own") == F.col("part")))).alias("passing"), "id", "vector")
-    )
-    grouped = dealt.repartition("label", "cell", "part").sortWithinPartitions("label", "cell", "part", "passing")
-    found = staged(grouped.mapInArrow(lambda b: _meet(b, distance), _LINKED), "links")
+    single = vectors.schema[vector].dataType in (ArrayType(FloatType(), True), ArrayType(FloatType(), False))
+    kind, values = ("float32", F.col(vector)) if single else ("float64", F.col(vector).cast("array<double>"))
+    usable = vectors.where(F.col(key).isNotNull() & F.col(label).isNotNull() & (F.size(vector) > 0)).select(
+        F.col(key).cast("long").alias("id"), F.col(label).cast("long").alias("label"), values.alias("vector"))
+    order = [F.size("vector"), F.col("label"), F.col("id")]
+    most, size = PART_VECTORS, PART_BYTES
+    packed = usable.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(lambda b: _pack(b, most, size), _PACKED)
+    parts = staged(packed.withColumn("number", F.monotonically_increasing_id()), "vectors")
+    a, b = parts.alias("a"), parts.alias("b")
+
+    def edge(part: str, end: str):
+        return F.struct(F.col(f"{part}.dims"), F.col(f"{part}.{end}"))
+
+    meeting = (F.col("a.number") <= F.col("b.number")) & (edge("a", "low") <= edge("b", "high")) & (edge("b", "low") <= edge("a", "high"))
+    pairs = a.join(b, meeting).select(
+        "a.dims", *[F.col(f"{part}.{c}").alias(f"{part}_{c}") for part in "ab" for c in ("number", "ids", "labels", "vectors")])
+    found = staged(pairs.mapInArrow(lambda rows: _meet(rows, cosine, kind), _LINKED), "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     edges = found.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     roots = connected(edges).withColumnRenamed("node", "id")

@@ -3,11 +3,13 @@ columns with clashing names. Insults are made up for the tests."""
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from litscreen import workspace
 from litscreen.llm import bpe, language, line_templates, packing, personal_data, simhash, toxicity, vectors
 from litscreen.operators import components
 
@@ -161,6 +163,16 @@ def test_links_of_short_vectors_equal_all_pairs(spark):
     assert {r["vec_id"]: r["n_links"] for r in got} == near
 
 
+def test_linking_vectors_writes_each_vector_once(spark, monkeypatch, scratch):
+    monkeypatch.setattr(vectors, "staged", lambda rows, label: workspace.staged(rows, f"{os.path.basename(scratch)}-{label}"))
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.standard_normal(64).tolist(), 0) for i in range(3000)]
+    assert vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).count() == 3000
+    folder = Path(workspace.new_folder(spark, "x").removeprefix("file:")).parent
+    written = sum(f.stat().st_size for f in folder.glob(f"{os.path.basename(scratch)}-*/*.parquet"))
+    assert 3000 * 64 * 8 < written < 1.5 * 3000 * 64 * 8
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
