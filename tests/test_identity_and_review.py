@@ -120,3 +120,17 @@ def test_related_papers_match_brute_force(spark, monkeypatch):
     assert len(got) == len(want) > 80
     assert {(r["pmid"], r["rank"]): (r["similar_pmid"], r["similarity"]) for r in got} == want
     assert related.related_papers(papers(spark, new), papers(spark, known[:0])).count() == 0
+
+
+def test_related_papers_are_not_copied_for_each_other(spark, monkeypatch):
+    monkeypatch.setattr(related, "BLOCK", 4)
+    draw = random.Random(5)
+    rows = [{"pmid": i, "title": "", "abstract": " ".join(f"w{draw.randrange(5000)}" for _ in range(60))} for i in range(600)]
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    before = shuffled()
+    assert related.related_papers(papers(spark, rows[:200]), papers(spark, rows)).count() == 2000
+    assert shuffled() - before < 1_000_000
