@@ -12,6 +12,7 @@ from litscreen.operators import audit, references, search
 from litscreen.operators.scoring import SubstringRule, score
 from litscreen.schemas import CITATION_COLUMNS, MAIN_COLUMNS, PAGE_SCHEMA
 from litscreen.sources import pages as P
+from litscreen.workspace import staged
 
 RULE = SubstringRule("cohort")
 
@@ -125,3 +126,12 @@ def test_of_copies_landed_together_all_reports_choose_the_same(spark):
     landed = spark.createDataFrame(rows, PAGE_SCHEMA)
     records = P.page_records(P.latest_pages(landed)).groupBy("file_name").count()
     assert sorted(map(tuple, records.collect())) == sorted((r["file_name"], r["n_records"]) for r in P.source_file(landed).collect())
+
+
+def test_search_alerts_do_not_send_the_words_of_papers_to_every_executor(spark):
+    found = staged(papers(spark, [(1, "a cohort of w7", ""), (2, "w8", "")]))
+    saved = [(i, f"w{i} of a longer phrase, so that the papers look small", "t", True) for i in range(2000)] + [(2000, "w8", "t", True)]
+    saved = staged(spark.createDataFrame(saved, "query_id long, phrase string, topic string, active boolean"))
+    alerts = search.search_alerts(found, saved, found)
+    assert not re.search(r"BroadcastHashJoin \[_word[^]]*\].*BuildLeft", alerts._jdf.queryExecution().toString())
+    assert [r["query_id"] for r in alerts.collect()] == [2000]
