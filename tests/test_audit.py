@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from litscreen.operators import audit, references, search
+from litscreen.operators import audit, phrases, references, search
 from litscreen.operators.scoring import SubstringRule, score
 from litscreen.schemas import CITATION_COLUMNS, MAIN_COLUMNS, PAGE_SCHEMA
 from litscreen.sources import pages as P
@@ -135,3 +135,13 @@ def test_search_alerts_do_not_send_the_words_of_papers_to_every_executor(spark):
     alerts = search.search_alerts(found, saved, found)
     assert not re.search(r"BroadcastHashJoin \[_word[^]]*\].*BuildLeft", alerts._jdf.queryExecution().toString())
     assert [r["query_id"] for r in alerts.collect()] == [2000]
+
+
+def test_only_phrases_with_other_characters_at_an_end_need_a_regular_expression(spark):
+    sought = spark.createDataFrame([(t,) for t in ("w1", "w1 (of) w2", "-w1", "w2.", "-")], "term string")
+    index = phrases._rarest_words(spark.createDataFrame([("",), ("",), ("w1",), ("w2",)], "_word string"), sought)
+    got = {r["term"]: (r["_marked"] is None, r["_pattern"] is None) for r in index.collect()}
+    assert got == {"w1": (True, True), "w1 (of) w2": (False, True), "-w1": (False, False), "w2.": (False, False), "-": (False, False)}
+    rows = spark.createDataFrame([(1, "w1 (of) w2."), (2, "a-w1 w2.x"), (3, "aw1"), (4, "- w1")], "id int, text string")
+    held = {r["id"]: sorted(r["terms"]) for r in phrases.held_phrases(rows, sought, ["text"]).collect()}
+    assert held == {1: ["w1", "w1 (of) w2", "w2."], 2: ["w1"], 4: ["-", "w1"]}
