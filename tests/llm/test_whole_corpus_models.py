@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shuffles import shuffled
 from litscreen.llm import prefix_trie, text_score, whitening
 from litscreen.llm.elias_fano import Growing, PairTrie, probability
 
@@ -155,6 +156,14 @@ def test_text_scores_equal_plain_counting(spark, sizes):
         assert mine[:4] == row[:4] and math.isclose(mine[4], row[4]) and abs(mine[5] - row[5]) < 2e-4 * row[1]
 
 
+def test_text_scores_move_few_bytes_a_word(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 50_000}" for _ in range(400)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    moved = shuffled(text_score.score(docs, F.lit(True), shard_words=20_000))
+    assert 0 < sum(size for size, _ in moved) < 80_000 * 2.4
+
+
 def test_text_scores_without_a_lesson_and_without_texts(spark):
     docs = spark.createDataFrame([(1, "some words"), (None, None), (1, "some words")], "doc_id long, text string")
     got = text_score.score(docs, F.lit(None).cast("boolean")).collect()
