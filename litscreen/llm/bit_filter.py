@@ -19,11 +19,20 @@ def _place(hashed: str) -> tuple[Column, Column]:
     return F.shiftrightunsigned(hashed, 64 - SLOT_BITS).cast("int"), bit
 
 
-def with_likely_partner(rows: DataFrame, partners: DataFrame, hashed: str) -> DataFrame:
-    """``rows`` without most of those whose 64-bit hash in the column ``hashed``
-    does not occur in that column of ``partners``. Null finds no partner."""
+def parted_by_partner(rows: DataFrame, partners: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose 64-bit hash in the column ``hashed``
+    may occur in that column of ``partners``, and those for which it does not.
+    Null finds no partner. The rows are read once for each part that is used."""
     slot, bit = _place(hashed)
     powers = F.array(*(F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)))
     slots = partners.where(F.col(hashed).isNotNull()).groupBy(slot.alias("_slot")).agg(F.bit_or(F.get(powers, bit)).alias("_bits"))
-    met = rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot")
-    return met.where(F.getbit("_bits", bit) == 1).drop("_slot", "_bits")
+    placed = rows.withColumn("_slot", slot)
+    likely = placed.join(F.broadcast(slots), "_slot").where(F.getbit("_bits", bit) == 1)
+    rest = placed.join(F.broadcast(slots), "_slot", "left").where(F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 0)
+    return likely.drop("_slot", "_bits"), rest.drop("_slot", "_bits")
+
+
+def with_likely_partner(rows: DataFrame, partners: DataFrame, hashed: str) -> DataFrame:
+    """``rows`` without most of those whose 64-bit hash in the column ``hashed``
+    does not occur in that column of ``partners``. Null finds no partner."""
+    return parted_by_partner(rows, partners, hashed)[0]

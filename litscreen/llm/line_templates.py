@@ -13,14 +13,16 @@ near copies of one text count once and are treated alike, so a document is not
 stripped merely because it was copied, and its copies remain copies.
 
 Only built-in column functions are used, and only hashes cross the shuffle
-that counts templates.
+that counts templates. Lines with a template in common also agree in one of their
+halves, so the halves are counted first: templates are counted where a half recurs.
+Texts that lose no line are not shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from litscreen.llm.bit_filter import with_likely_partner
+from litscreen.llm.bit_filter import parted_by_partner, with_likely_partner
 from litscreen.operators.components import connected
 from litscreen.workspace import staged
 
@@ -47,10 +49,12 @@ SKETCH = 64
 
 #: How often a template must recur, kept in the last two bits of its hash.
 _USUAL, _PASSAGE, _OPEN_WORD = range(3)
+_HALVES = "array<struct<half:bigint,templates:array<bigint>>>"
 
 
 def _templates(line: Column) -> Column:
-    """Hashes of the templates of a line, or none for a blank one."""
+    """Hashes of the templates of a line, each under the hash of a half of the
+    line that it leaves closed, or none for a blank one."""
     # Patterns are slow over a whole corpus: they run on the lines that need them.
     spaced = F.when(line.rlike(r"[\t\r\f\x0B]|  |^ | $"), F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, r"[^ ]*[0-9][^ ]*", "#")).otherwise(spaced)
@@ -59,8 +63,12 @@ def _templates(line: Column) -> Column:
     def marked(template: Column, kind: Column) -> Column:
         return F.shiftleft(template, 2).bitwiseOR(kind.cast("bigint"))
 
+    def under(half: Column, templates: Column) -> Column:
+        return F.struct(half.alias("half"), templates.alias("templates"))
+
     def hashed(w: Column) -> Column:
         size = F.size(w)
+        middle = F.floor(size / 2).cast("int")
         step = F.ceil((size - LEADING_WORDS) / F.lit(PARTS)).cast("int")
         parts = [F.xxhash64(F.slice(w, 1, LEADING_WORDS))]
         parts += [F.xxhash64(F.slice(w, LEADING_WORDS + 1 + step * i, step)) for i in range(PARTS)]
@@ -70,16 +78,21 @@ def _templates(line: Column) -> Column:
             part, told = [b["parts"][i] for i in range(PARTS + 1)], b["telling"]
             passage = F.when((size >= PASSAGE_WORDS) & (told - step >= TELLING_WORDS), _PASSAGE).otherwise(_USUAL)
             closed = marked(F.xxhash64(F.lit(-1), size, *part), F.when(told >= TELLING_WORDS, _PASSAGE).otherwise(_USUAL))
-            return F.array(closed, *(
-                marked(F.xxhash64(F.lit(i), size, *(p for j, p in enumerate(part) if j != i)), passage) for i in range(PARTS + 1)))
+            opened = [marked(F.xxhash64(F.lit(i), size, *(p for j, p in enumerate(part) if j != i)), passage) for i in range(PARTS + 1)]
+            return F.array(
+                under(F.xxhash64(size, *part[:2]), F.array(closed, *opened[2:])), under(F.xxhash64(size, *part[2:]), F.array(*opened[:2])))
+
+        def open_words(start: Column, end: Column) -> Column:
+            return F.transform(F.sequence(start, end), lambda i: marked(
+                F.xxhash64(i, size, F.slice(w, F.lit(1), i - 1), F.slice(w, i + 1, size)), F.lit(_OPEN_WORD)))
 
         closed = F.array(marked(F.xxhash64(F.lit(-1), w), F.lit(_USUAL)))
-        open_word = F.transform(F.sequence(F.lit(1), size), lambda i: marked(
-            F.xxhash64(i, size, F.slice(w, F.lit(1), i - 1), F.slice(w, i + 1, size)), F.lit(_OPEN_WORD)))
         return (
-            F.when((size == 1) & (w[0] == ""), F.array().cast("array<bigint>"))
-            .when(size < OPEN_LINE, closed)
-            .when(size < LONG_LINE, F.concat(closed, open_word))
+            F.when((size == 1) & (w[0] == ""), F.array().cast(_HALVES))
+            .when(size < OPEN_LINE, F.array(under(closed[0], closed)))
+            .when(size < LONG_LINE, F.array(
+                under(F.xxhash64(size, F.slice(w, F.lit(1), middle)), F.concat(closed, open_words(middle + 1, size))),
+                under(F.xxhash64(size, F.slice(w, middle + 1, size)), open_words(F.lit(1), middle))))
             .otherwise(F.transform(F.array(F.struct(F.array(*parts).alias("parts"), telling.alias("telling"))), long_line)[0])
         )
 
@@ -88,10 +101,11 @@ def _templates(line: Column) -> Column:
 
 
 def _sketch(text: Column) -> Column:
-    """The smallest hashes of the word shingles of a text."""
+    """The smallest hashes of the word shingles of a text, by their first 32 bits."""
     def smallest(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(1)))
-        return F.slice(F.sort_array(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))), 1, SKETCH)
+        least = F.slice(F.sort_array(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))), 1, SKETCH)
+        return F.transform(least, lambda h: F.shiftright(h, 32).cast("int"))
 
     return F.transform(F.array(F.split(text, r"\s+")), smallest)[0]
 
@@ -131,7 +145,9 @@ def drop_recurring_lines(
     lines = docs.select(
         F.col(key).alias("k"), F.xxhash64(text).alias("whole"), F.posexplode(F.split(text, "\n")).alias("at", "line"),
     )
-    marks = staged(lines.select("k", "whole", "at", _templates(F.col("line")).alias("templates")), "templates")
+    halves = staged(lines.select("k", "whole", "at", _templates(F.col("line")).alias("halves")), "templates").select("k", "whole", "at", F.inline("halves"))
+    met = halves.groupBy("half").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high")
+    marks = staged(with_likely_partner(halves, met, "half").drop("half"), "candidates")
     marks = marks.withColumn("template", F.explode("templates")).drop("templates")
     kind = F.col("template").bitwiseAND(F.lit(3))
     several = (F.col("low") != F.col("high")) & ((kind != _OPEN_WORD) | (F.col("n") >= max(OPEN_WORD_TEXTS, min_texts)))
@@ -141,7 +157,8 @@ def drop_recurring_lines(
         .where(several).select("template", F.coalesce("owner", "low").alias("owner")), "recurring")
     shared = staged(with_likely_partner(marks, recurring, "template").join(recurring, "template"), "shared")
     copies = _near_copies(docs, key, text, shared).select(F.col("node").alias("whole"), "root")
-    grouped = shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group"))
+    grouped = staged(
+        shared.join(copies, "whole", "left").select("template", "whole", "at", "owner", F.coalesce("root", "whole").alias("group")), "grouped")
     needed = (
         F.when(kind == _PASSAGE, min(2, min_texts)).when(kind == _OPEN_WORD, max(OPEN_WORD_TEXTS, min_texts)).otherwise(min_texts)
     )
@@ -154,7 +171,8 @@ def drop_recurring_lines(
         grouped.join(boilerplate, "template").where(F.col("group") != F.col("home"))
         .groupBy(F.col("whole").alias("__text")).agg(F.collect_set("at").alias("__gone")), "dropped")
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__gone", i))
+    shortened, whole = parted_by_partner(docs.withColumn("__text", F.xxhash64(text)), dropped, "__text")
     columns = [F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)
                for c in docs.columns if c != "dropped_lines"]
-    joined = docs.join(dropped, F.xxhash64(text) == F.col("__text"), "left")
-    return joined.select(*columns, F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).alias("dropped_lines"))
+    shortened = shortened.join(dropped, "__text", "left").select(*columns, F.coalesce(F.size("__gone"), F.lit(0)).alias("dropped_lines"))
+    return shortened.unionAll(whole.select(*(c for c in docs.columns if c != "dropped_lines"), F.lit(0).alias("dropped_lines")))

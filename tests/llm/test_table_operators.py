@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litscreen import workspace
+from shuffles import shuffled
 from litscreen.llm import bpe, language, line_templates, packing, personal_data, simhash, toxicity, vectors
 from litscreen.operators import components
 
@@ -120,6 +121,22 @@ def test_a_short_line_with_another_name_in_many_texts_recurs(spark):
     assert without_recurring_lines(spark, texts) == [texts[0], *bodies[1:]]
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(spark):
+    draw = random.Random(14)
+    passage = made_up_words(draw, 40)
+    texts = [made_up_words(draw, 30) for _ in range(80)] + [f"{made_up_words(draw, 30)}\n{passage}" for _ in range(8)]
+    moved = shuffled(line_templates.drop_recurring_lines(documents(spark, texts)))
+    assert moved and max(rows for _, rows in moved) < 40
+
+
+def test_short_lines_with_an_open_word_in_either_half_recur(spark):
+    draw = random.Random(15)
+    for line in ("{} wrote this in travel", "Filed under travel by {}", "Posted {} now ok"):
+        bodies = [made_up_words(draw, 30) for _ in range(30)]
+        texts = [f"{b}\n{line.format(made_up_words(draw, 1))}" for b in bodies]
+        assert without_recurring_lines(spark, texts) == [texts[0], *bodies[1:]]
+
+
 def test_pieces_cover_every_token_once(spark):
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [None, "", "Short. " * 3, "A sentence of some words. " * 400, "word " * 3000, "x" * 5000]
