@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from litscreen.llm import bpe, line_templates, packing, personal_data, queries, simhash, toxicity
+from litscreen.llm.bit_filter import parted_by_partner
 from litscreen.workspace import staged
 
 
@@ -31,9 +32,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Ids may be null, which comes last, or repeated."""
     rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     groups = simhash.near_duplicates(rows, key="__row", shingle=3, max_bits=3)
+    members = staged(groups.join(rows.select("__row", "doc_id"), "__row").drop("fingerprint"), "members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
-    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("__row"))
-    return rows.join(kept, "__row", "left_semi").drop("__row")
+    kept = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = staged(members.join(kept, "component_id").where("__row <> first").select("__row", F.xxhash64("__row").alias("__mark")), "copies")
+    # Few texts are copies, so the others are not shuffled. An anti join would be
+    # moved before the parting, and would shuffle all of them.
+    likely, others = parted_by_partner(rows.withColumn("__mark", F.xxhash64("__row")), copies, "__mark")
+    found = likely.join(copies.select("__row", F.lit(True).alias("__copy")), "__row", "left")
+    return found.where("__copy IS NULL").drop("__copy").unionByName(others).drop("__row", "__mark")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ addresses included."""
 import random
 
 import corpus_pipeline
+from shuffles import shuffled
 
 
 def test_one_of_each_group_stays_whatever_its_id(spark):
@@ -16,6 +17,16 @@ def test_one_of_each_group_stays_whatever_its_id(spark):
         [rows[0], rows[1], rows[4], rows[5], rows[6], rows[7]], key=str)
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join("".join(draw.choices("abcdefghij", k=7)) for _ in range(30))) for i in range(80)]
+    rows += [(100 + i, rows[i][1]) for i in range(3)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    moved = shuffled(kept)
+    assert moved and max(n for _, n in moved) < 40
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(80))
+
+
 def test_the_whole_pipeline_with_nulls_and_repeated_ids(spark, scratch):
     draw = random.Random(8)
 
