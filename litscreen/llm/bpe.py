@@ -34,7 +34,7 @@ LEAF_CHARS = 1 << 14
 #: Matches up to this many bytes are merged directly.
 LEAF_BYTES = 1 << 10
 #: Words remembered by one worker before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 _SAFE_CUT = re.compile(r"\S(?=\s)")
 # A space that would cut a longer run of white space in two.
@@ -95,6 +95,10 @@ class Codec:
         self.widths = np.array([len(t) for t in self.tokens])
         self._words = _Words(self)
 
+    def forget(self) -> None:
+        """Free the table of words, which otherwise stays with an idle worker."""
+        self._words.clear()
+
     # Text level -------------------------------------------------------
 
     def encode(self, text: str) -> bytes:

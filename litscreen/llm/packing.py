@@ -118,7 +118,7 @@ def pack(
     schema = PIECES.replace("doc_id long", f"doc_id {docs.schema[key].dataType.simpleString()}") + ", ids array<long>" * with_ids
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ends = bpe.codec(vocabulary).encode, _sentence_ends(vocabulary)
+        codec, ends = bpe.codec(vocabulary), _sentence_ends(vocabulary)
         last = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 36
         run, tokens, kind = [], 0, None
@@ -133,12 +133,13 @@ def pack(
         for batch in batches:
             kind = batch.schema[0].type
             for id_, value in zip(batch.column(0).to_pylist(), bpe.texts(batch, 1)):
-                run.append((id_, encode(value) + last))
+                run.append((id_, codec.encode(value) + last))
                 tokens += len(run[-1][1]) // 4
                 if tokens >= RUN_TOKENS:
                     yield flush()
                     run, tokens = [], 0
         if run:
             yield flush()
+        codec.forget()
 
     return docs.select(F.col(key), F.col(text)).mapInArrow(tasks, schema)

@@ -86,6 +86,7 @@ def encode_and_decode(spark: SparkSession, root: str, vocabulary: str | None = N
                 ids = codec.encode(text or "")
                 rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        codec.forget()
 
     return _table(spark, root, "documents").select("doc_id", digests.asNondeterministic()("text").alias("r")).select("doc_id", "r.*")
 

@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from litscreen.llm.crf import TOKEN, Chain, chain_starts
@@ -38,6 +38,9 @@ SAMPLED_ODDS = 8.0
 BEGINNINGS = (4, 5, 6, 7)
 SENTENCE_ENDS = (".", "!", "?", "\n")
 RESULT = "score double, spans array<struct<start: int, end: int>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+#: Texts that a worker holds as Python objects at a time.
+TEXTS_AT_ONCE = 256
 
 
 def word_features(word: str) -> list[str]:
@@ -151,14 +154,15 @@ def toxicity(model: Chain, text: Column | str) -> Column:
     """A column with the ``score`` (0 to 1) and offending ``spans`` (character
     offsets, end exclusive) of a text. Null and empty texts score 0."""
 
-    @F.pandas_udf(RESULT)
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def tagged(texts: pa.Array) -> pa.Array:
+        score, spans = tag(model, [t or "" for t in texts.to_pylist()])
+        ranges = pa.array([[{"start": a, "end": b} for a, b in found] for found in spans], _SPANS)
+        return pa.StructArray.from_arrays([pa.array(score), ranges], ["score", "spans"])
+
+    @F.arrow_udf(RESULT)
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [tag(model, [t or "" for t in batch[i : i + 256]]) for i in range(0, len(batch), 256)]
-            yield pd.DataFrame({
-                "score": np.concatenate([s for s, _ in found]) if found else np.zeros(0),
-                "spans": [[{"start": a, "end": b} for a, b in spans] for _, many in found for spans in many],
-            })
+            yield pa.concat_arrays([tagged(batch[i : i + TEXTS_AT_ONCE]) for i in range(0, max(len(batch), 1), TEXTS_AT_ONCE)])
         model.forget()
 
     return scored.asNondeterministic()(text)

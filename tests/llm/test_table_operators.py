@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,27 @@ def test_pieces_cover_every_token_once(spark):
         assert sum(n for _, n in parts) <= 64
 
 
+def test_packing_leaves_no_words_with_idle_workers(spark):
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def remembered(batches):
+        for batch in batches:
+            yield batch.set_column(0, "n", pa.array([len(bpe.codec(vocabulary)._words)] * len(batch), pa.int64()))
+
+    assert packing.pack(documents(spark, [f"some words {i}" for i in range(40)]), vocabulary).count() == 40
+    assert {r["n"] for r in spark.range(0, 64, 1, 16).mapInArrow(remembered, "n long").collect()} == {0}
+
+
+def test_toxicity_of_more_texts_than_are_held_at_once(spark):
+    chains = [(["you", "zorkhead", "."], [0, 1, 0]), (["you", "friend", "."], [0, 0, 0])] * 20
+    model = toxicity.Chain(["clean", "toxic"], toxicity.word_features, (-1, 0, 1)).fit(chains)
+    texts = ["you zorkhead." if i % 7 == 3 else None if i % 7 == 5 else "you friend. " * (i % 3) for i in range(600)]
+    rows = documents(spark, texts).coalesce(1).select("doc_id", toxicity.toxicity(model, "text").alias("r")).orderBy("doc_id").collect()
+    scores, spans = toxicity.tag(model, [t or "" for t in texts])
+    assert [r["r"]["score"] for r in rows] == pytest.approx(scores.tolist())
+    assert [[tuple(s) for s in r["r"]["spans"]] for r in rows] == spans and spans[3] == [(4, 12)]
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PART_VECTORS", 16)
     rng = np.random.default_rng(6)
