@@ -15,14 +15,15 @@ stripped merely because it was copied, and its copies remain copies.
 Only built-in column functions are used, and only hashes cross the shuffle
 that counts templates. Lines with a template in common also agree in one of their
 halves, so the halves are counted first: templates are counted where a half recurs.
-Texts that lose no line are not shuffled.
+Most texts lose every line that is dropped anywhere, so they are shortened where
+they are read. Only texts that keep such a line are shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from litscreen.llm.bit_filter import parted_by_partner, with_likely_partner
+from litscreen.llm.bit_filter import may_hold, packed, parted_by_partner, with_likely_partner
 from litscreen.operators.components import connected
 from litscreen.workspace import staged
 
@@ -129,6 +130,30 @@ def _near_copies(docs: DataFrame, key: str, text: str, shared: DataFrame) -> Dat
     return connected(both.where(alike).select(F.least("whole", "owner").alias("a"), F.greatest("whole", "owner").alias("b")).distinct())
 
 
+def _shortened(docs: DataFrame, text: str, lines: DataFrame, candidates: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ``dropped`` lines. A filter of their contents tells in
+    place which lines to take out. Texts for which it is wrong, as they keep such
+    a line or another one passes, are found first and joined to their own list."""
+    contents = with_likely_partner(candidates.select(F.col("whole").alias("__text"), "at", "content"), dropped, "__text")
+    contents = contents.join(dropped, "__text").where(F.array_contains("__gone", F.col("at")))
+    bits = staged(packed(contents, "content"), "contents")
+    passing = lines.where(may_hold(bits.scalar(), F.col("content"))).groupBy(F.col("whole").alias("__text")).agg(F.collect_set("at").alias("at"))
+    own = F.coalesce("__gone", F.array().cast("array<int>"))
+    exceptions = staged(
+        passing.join(dropped, "__text", "left").where(F.size("at") != F.size(own)).select("__text", own.alias("__gone")), "exceptions")
+
+    moved, others = parted_by_partner(docs.withColumn("__text", F.xxhash64(text)), exceptions, "__text")
+    placed = moved.join(exceptions, "__text", "left").unionByName(others.withColumn("__gone", F.lit(None).cast("array<int>")))
+    split = F.split(text, "\n")
+    in_place = F.transform(F.array("__bits"), lambda b: F.filter(split, lambda line: ~may_hold(b, F.xxhash64(line))))[0]
+    listed = F.filter(split, lambda line, i: ~F.array_contains("__gone", i))
+    # Used once, the filter is looked up where it lies and not copied to each row.
+    # A subquery may not be written inside the function that uses it.
+    kept = placed.withColumn("__bits", bits.scalar()).withColumn("__kept", F.when(F.col("__gone").isNull(), in_place).otherwise(listed))
+    columns = [F.array_join("__kept", "\n").alias(text) if c == text else F.col(c) for c in docs.columns if c != "dropped_lines"]
+    return kept.select(*columns, F.when(F.col(text).isNull(), 0).otherwise(F.size(split) - F.size("__kept")).alias("dropped_lines"))
+
+
 def drop_recurring_lines(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
@@ -145,10 +170,12 @@ def drop_recurring_lines(
     lines = docs.select(
         F.col(key).alias("k"), F.xxhash64(text).alias("whole"), F.posexplode(F.split(text, "\n")).alias("at", "line"),
     )
-    halves = staged(lines.select("k", "whole", "at", _templates(F.col("line")).alias("halves")), "templates").select("k", "whole", "at", F.inline("halves"))
+    lines = staged(
+        lines.select("k", "whole", "at", F.xxhash64("line").alias("content"), _templates(F.col("line")).alias("halves")), "templates")
+    halves = lines.select("k", "whole", "at", "content", F.inline("halves"))
     met = halves.groupBy("half").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high")
-    marks = staged(with_likely_partner(halves, met, "half").drop("half"), "candidates")
-    marks = marks.withColumn("template", F.explode("templates")).drop("templates")
+    candidates = staged(with_likely_partner(halves, met, "half").drop("half"), "candidates")
+    marks = candidates.select("k", "whole", "at", F.explode("templates").alias("template"))
     kind = F.col("template").bitwiseAND(F.lit(3))
     several = (F.col("low") != F.col("high")) & ((kind != _OPEN_WORD) | (F.col("n") >= max(OPEN_WORD_TEXTS, min_texts)))
     recurring = staged(
@@ -170,9 +197,4 @@ def drop_recurring_lines(
     dropped = staged(
         grouped.join(boilerplate, "template").where(F.col("group") != F.col("home"))
         .groupBy(F.col("whole").alias("__text")).agg(F.collect_set("at").alias("__gone")), "dropped")
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__gone", i))
-    shortened, whole = parted_by_partner(docs.withColumn("__text", F.xxhash64(text)), dropped, "__text")
-    columns = [F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)
-               for c in docs.columns if c != "dropped_lines"]
-    shortened = shortened.join(dropped, "__text", "left").select(*columns, F.coalesce(F.size("__gone"), F.lit(0)).alias("dropped_lines"))
-    return shortened.unionAll(whole.select(*(c for c in docs.columns if c != "dropped_lines"), F.lit(0).alias("dropped_lines")))
+    return _shortened(docs, text, lines, candidates, dropped)

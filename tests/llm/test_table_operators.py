@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litscreen import workspace
-from litscreen.llm import bpe, language, line_templates, packing, personal_data, simhash, toxicity, vectors
+from litscreen.llm import bit_filter, bpe, language, line_templates, packing, personal_data, simhash, toxicity, vectors
 from litscreen.operators import components
 from shuffles import shuffled
 
@@ -130,6 +130,27 @@ def test_texts_that_lose_no_line_are_not_shuffled(spark):
     assert moved and max(rows for _, rows in moved) < 40
 
 
+def test_texts_that_lose_all_recurring_lines_are_not_shuffled(spark):
+    draw = random.Random(16)
+    passage = made_up_words(draw, 40)
+    bodies = [made_up_words(draw, 30) for _ in range(40)]
+    result = line_templates.drop_recurring_lines(documents(spark, [f"{b}\n{passage}" for b in bodies]))
+    moved = shuffled(result)
+    assert moved and max(rows for _, rows in moved) < 5
+    rows = result.orderBy("doc_id").collect()
+    assert [(r["text"], r["dropped_lines"]) for r in rows] == [(f"{bodies[0]}\n{passage}", 0), *((b, 1) for b in bodies[1:])]
+
+
+def test_lines_that_pass_the_filter_of_contents_by_chance_stay(spark, monkeypatch):
+    # A filter this small lets most lines pass.
+    monkeypatch.setattr(bit_filter, "SLOT_BITS", 1)
+    draw = random.Random(17)
+    passages = [made_up_words(draw, 40) for _ in range(60)]
+    bodies = [f"{made_up_words(draw, 30)}\n\n{made_up_words(draw, 5)}" for _ in range(60)]
+    texts = [f"{b}\n{passages[i]}\n{passages[i - 1]}" for i, b in enumerate(bodies)]
+    assert without_recurring_lines(spark, texts) == [f"{bodies[0]}\n{passages[0]}\n{passages[-1]}", *(f"{b}\n{p}" for b, p in zip(bodies[1:-1], passages[1:-1])), bodies[-1]]
+
+
 def test_short_lines_with_an_open_word_in_either_half_recur(spark):
     draw = random.Random(15)
     for line in ("{} wrote this in travel", "Filed under travel by {}", "Posted {} now ok"):
